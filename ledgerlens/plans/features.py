@@ -82,17 +82,32 @@ FROM txn_history WHERE {SCORABLE}
 """
 
 
-def batch_feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The four-feature table with join keys, written partitioned by step and read back.
+def write_feature_table(table: DataFrame, path: str) -> None:
+    """Write a feature table in day folders (24 steps each), rows sorted by step.
 
-    Partitioning by step lets training (steps up to the cut) and
-    reconciliation (steps after it) prune whole folders.
+    Training reads the steps up to the cut and reconciliation the steps after
+    it; both prune whole day folders and skip row groups by step statistics.
+    Range partitioning on step keeps each task to one or two folders, so the
+    file count grows with the task count, not tasks times days.
     """
+    parts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    (
+        table.withColumn("day", F.floor((F.col("step") - 1) / 24).cast("int"))
+        .repartitionByRange(parts, "step")
+        .sortWithinPartitions("step")
+        .write.mode("overwrite")
+        .partitionBy("day")
+        .parquet(path)
+    )
+
+
+def batch_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The four-feature table with join keys, written in day folders and read back."""
     table = feat.batch_feature_table(history(spark, folder))
     path = run_folder(spark, "batch_features")
-    table.write.mode("overwrite").partitionBy("step").parquet(path)
+    write_feature_table(table, path)
     return spark.read.parquet(path).select(
-        "seq", F.col("step").cast("int").alias("step"), "nameDest", "txn_key", "is_transfer_type",
+        "seq", "step", "nameDest", "txn_key", "is_transfer_type",
         "amount_to_balance_ratio", "dest_txn_count_so_far", "amount", "isFraud",
     )
 
