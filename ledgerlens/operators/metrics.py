@@ -78,8 +78,15 @@ def metric_summary(per_fold: DataFrame, metrics: Sequence[str], group_by: Sequen
         *group_by,
         F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("v")) for m in metrics])).alias("_m"),
     ).select(*group_by, "_m.metric", "_m.v")
-    return long.groupBy(*group_by, "metric").agg(
+    stats = long.groupBy(*group_by, "metric").agg(
         F.count("v").alias("folds"),
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("std"),
     )
+    if group_by:
+        return stats
+    # Without groups every metric gets a row, even when there are no folds.
+    names = per_fold.sparkSession.createDataFrame([(m,) for m in metrics], "metric string")
+    return names.join(stats, "metric", "left").select(
+        "metric", F.coalesce("folds", F.lit(0)).alias("folds"), "mean", "std"
+    )
