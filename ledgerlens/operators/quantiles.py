@@ -44,7 +44,8 @@ def exact_quantiles(
         .agg(F.count(F.lit(1)).alias("_q_c"))
     )
     ranked = running_totals(counted, group_by, [value], sums={"_q_cum": "_q_c"}, count_name="_q_pos")
-    sizes = counted.groupBy(*group_by).agg(F.sum("_q_c").alias("_q_n"))
+    # Group sizes from the materialised running totals: no second pass over the input.
+    sizes = ranked.groupBy(*group_by).agg(F.max("_q_cum").alias("_q_n"))
     with_n = attach_small(ranked, sizes, group_by)
 
     targets = F.array(

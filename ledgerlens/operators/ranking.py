@@ -8,7 +8,7 @@ computes the same numbers without ever gathering a group in one place:
 1. Range-partition the rows on the full key ``(group..., order...)`` and sort
    within partitions.  Spark samples the key to pick balanced bounds, so a hot
    group is spread over many partitions, each of bounded size.
-2. In each partition, an Arrow batch pass (``mapInPandas``) adds running
+2. In each partition, an Arrow batch pass (``mapInArrow``) adds running
    totals per group.  Rows of a group are contiguous there, and batches of a
    partition arrive in order, so a carry between batches is enough.
 3. The partitioned result is checkpointed to the session's checkpoint folder.
@@ -26,7 +26,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,65 +41,66 @@ def _as_sort(c) -> Column:
     return F.col(c).asc_nulls_first() if isinstance(c, str) else c
 
 
-def _same(a: pd.Series, b: pd.Series) -> np.ndarray:
-    """Null-safe element-wise equality of two aligned series."""
-    eq = (a.to_numpy(dtype=object) == b.to_numpy(dtype=object))
-    both_null = a.isna().to_numpy() & b.isna().to_numpy()
-    return eq | both_null
+def _same_as_previous(column: pa.Array) -> np.ndarray:
+    """Null-safe equality of each element with the one before it (length n - 1)."""
+    cur, prev = column.slice(1), column.slice(0, len(column) - 1)
+    eq = pc.fill_null(pc.equal(cur, prev), False)
+    both_null = pc.and_(pc.is_null(cur), pc.is_null(prev))
+    return pc.or_(eq, both_null).to_numpy(zero_copy_only=False)
 
 
-def _same_scalar(x, y) -> bool:
-    x_null = x is None or (isinstance(x, float) and np.isnan(x)) or x is pd.NA
-    y_null = y is None or (isinstance(y, float) and np.isnan(y)) or y is pd.NA
-    if x_null or y_null:
-        return x_null and y_null
-    return bool(x == y)
+def _same_value(a: pa.Scalar, b: pa.Scalar) -> bool:
+    if not a.is_valid or not b.is_valid:
+        return not a.is_valid and not b.is_valid
+    return a.as_py() == b.as_py()
 
 
 def _local_running(group_names: Sequence[str], value_names: Sequence[str], count_name: str):
-    """Build the per-partition pass: inclusive running count and sums per group."""
+    """Build the per-partition pass: inclusive running count and sums per group.
 
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Rows arrive sorted by group, so groups are runs of equal keys.  Each Arrow
+    batch is handled with vectorised run detection and cumulative sums; the
+    open run's totals carry over to the next batch of the same partition.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_key = None
         carry_n = 0
         carry_v = [0] * len(value_names)
-        for pdf in batches:
-            n = len(pdf)
+        for batch in batches:
+            n = batch.num_rows
             if n == 0:
-                out = pdf.copy()
-                out[count_name] = pd.Series([], dtype="int64")
-                for v in value_names:
-                    out[f"{v}_cum"] = pdf[v]
-                yield out
                 continue
             starts = np.zeros(n, dtype=bool)
+            starts[0] = True
             for g in group_names:
-                col = pdf[g].reset_index(drop=True)
-                starts[1:] |= ~_same(col.iloc[1:].reset_index(drop=True), col.iloc[:-1].reset_index(drop=True))
+                if n > 1:
+                    starts[1:] |= ~_same_as_previous(batch.column(g))
             continues = last_key is not None and all(
-                _same_scalar(pdf[g].iat[0], last_key[i]) for i, g in enumerate(group_names)
+                _same_value(batch.column(g)[0], last_key[i]) for i, g in enumerate(group_names)
             )
-            starts[0] = True
-            run_id = np.cumsum(starts)
-            first_run = run_id == 1
-            grouped = pdf.groupby(run_id, sort=False)
-            counts = grouped.cumcount().to_numpy(dtype="int64") + 1
+            idx = np.arange(n)
+            run_start = np.maximum.accumulate(np.where(starts, idx, 0))
+            in_first_run = run_start == 0
+            counts = idx - run_start + 1
             if continues:
-                counts[first_run] += carry_n
-            out = pdf.copy()
-            out[count_name] = counts
-            new_carry_v = []
+                counts = counts + np.where(in_first_run, carry_n, 0)
+            new_cols = [pa.array(counts, type=pa.int64())]
+            new_carry = []
             for i, v in enumerate(value_names):
-                cum = grouped[v].cumsum().to_numpy()
+                values = batch.column(v).to_numpy(zero_copy_only=False)
+                total = np.cumsum(values)
+                before_run = total[run_start] - values[run_start]
+                cum = total - before_run
                 if continues:
-                    cum = cum.copy()
-                    cum[first_run] = cum[first_run] + carry_v[i]
-                out[f"{v}_cum"] = cum
-                new_carry_v.append(cum[-1])
-            last_key = tuple(pdf[g].iat[-1] for g in group_names)
+                    cum = cum + np.where(in_first_run, carry_v[i], 0)
+                new_cols.append(pa.array(cum, type=batch.schema.field(v).type))
+                new_carry.append(cum[-1])
+            last_key = tuple(batch.column(g)[n - 1] for g in group_names)
             carry_n = int(counts[-1])
-            carry_v = new_carry_v
-            yield out
+            carry_v = new_carry
+            names = [count_name] + [f"{v}_cum" for v in value_names]
+            yield pa.RecordBatch.from_arrays(list(batch.columns) + new_cols, names=list(batch.schema.names) + names)
 
     return run
 
@@ -145,7 +147,7 @@ def running_totals(
     fields = list(ranged.schema.fields) + [T.StructField(local_count, T.LongType())]
     for v in value_names:
         fields.append(T.StructField(f"{v}_cum", ranged.schema[v].dataType))
-    local = ranged.mapInPandas(
+    local = ranged.mapInArrow(
         _local_running(list(partition_by), value_names, local_count), T.StructType(fields)
     ).checkpoint(eager=True)
 

@@ -131,19 +131,37 @@ def read_speed_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
-def append_new(spark: SparkSession, rows: DataFrame, table_path: str, key: str = "transaction_id") -> int:
-    """Insert-only merge: append the rows whose ``key`` the table does not hold. Returns rows added."""
+def append_new(
+    spark: SparkSession,
+    rows: DataFrame,
+    table_path: str,
+    key: str = "transaction_id",
+    load: tuple[str, int] | None = None,
+) -> int:
+    """Insert-only merge: append the rows whose ``key`` the table does not hold. Returns rows added.
+
+    With ``load = (column, value)`` the rows carry that constant column and
+    land in their own partition folder, which is then counted; a rerun of a
+    load finds every key present and appends nothing.
+    """
     seen = _existing_keys(spark, table_path, key)
     if seen is not None:
         # Columns the table already has keep the table's type; new ones widen it.
         current = {f.name: f.dataType for f in read_speed_table(spark, table_path).schema.fields}
         rows = rows.select(*[F.col(c).cast(current[c]).alias(c) if c in current else F.col(c) for c in rows.columns])
         rows = rows.join(seen, key, "left_anti")
-    fresh = rows.checkpoint(eager=True)
-    added = fresh.count()
-    if added:
-        fresh.write.mode("append").parquet(table_path)
-    return added
+    if load is None:
+        fresh = rows.checkpoint(eager=True)
+        added = fresh.count()
+        if added:
+            fresh.write.mode("append").parquet(table_path)
+        return added
+    column, value = load
+    rows.withColumn(column, F.lit(value)).write.mode("append").partitionBy(column).parquet(table_path)
+    try:
+        return spark.read.parquet(f"{table_path}/{column}={value}").count()
+    except AnalysisException:
+        return 0
 
 
 def land(spark: SparkSession, lines: DataFrame, table_path: str, load_no: int) -> int:
@@ -151,8 +169,8 @@ def land(spark: SparkSession, lines: DataFrame, table_path: str, load_no: int) -
     line, and insert the ids the table lacks, stamped with ``load_no``."""
     schema = infer_line_schema(lines)
     parsed = parse_lines(lines, schema, keep=("line_id",))
-    winners = first_line_per_id(parsed).withColumn("load_no", F.lit(load_no))
-    return append_new(spark, winners, table_path)
+    winners = first_line_per_id(parsed)
+    return append_new(spark, winners, table_path, load=("load_no", load_no))
 
 
 def land_by_bucket(spark: SparkSession, lines: DataFrame, table_path: str) -> list[tuple[int, str, int]]:
