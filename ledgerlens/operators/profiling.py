@@ -193,25 +193,28 @@ def flag_lift(flagged: DataFrame, flag: str = "dest_error_flag", label: str = "i
 
 
 def filter_coverage(df: DataFrame, label: str = "isFraud") -> DataFrame:
-    """Share of fraud, legitimate and all rows that the scorable-type filter keeps."""
-    kept = C.is_scorable().cast("int")
-    scoped = df.select(
+    """Share of fraud, legitimate and all rows that the scorable-type filter keeps.
+
+    One pass of conditional counts; the three scopes are read off that one row.
+    """
+    kept = F.coalesce(C.is_scorable(), F.lit(False))
+    fraud, legit = F.col(label) == 1, F.col(label) == 0
+    counts = df.agg(
+        F.count_if(fraud).alias("fr"), F.count_if(fraud & kept).alias("fk"),
+        F.count_if(legit).alias("lr"), F.count_if(legit & kept).alias("lk"),
+        F.count(F.lit(1)).alias("ar"), F.count_if(kept).alias("ak"),
+    )
+    scopes = counts.select(
         F.explode(
             F.array(
-                F.when(F.col(label) == 1, F.lit("fraud")).when(F.col(label) == 0, F.lit("legit")),
-                F.lit("all"),
+                F.struct(F.lit("fraud").alias("scope"), F.col("fr").alias("rows"), F.col("fk").alias("kept")),
+                F.struct(F.lit("legit").alias("scope"), F.col("lr").alias("rows"), F.col("lk").alias("kept")),
+                F.struct(F.lit("all").alias("scope"), F.col("ar").alias("rows"), F.col("ak").alias("kept")),
             )
-        ).alias("scope"),
-        F.coalesce(kept, F.lit(0)).alias("k"),
-    ).where(F.col("scope").isNotNull())
-    agg = scoped.groupBy("scope").agg(F.count(F.lit(1)).alias("rows"), F.sum("k").cast("bigint").alias("kept"))
-    spark = df.sparkSession
-    scopes = spark.createDataFrame([("fraud",), ("legit",), ("all",)], "scope string")
-    out = scopes.join(agg, "scope", "left").select(
-        "scope", F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("kept", F.lit(0)).alias("kept")
-    )
+        ).alias("s")
+    ).select("s.scope", "s.rows", "s.kept")
     share = C.safe_rate(F.col("kept"), F.col("rows"))
-    return out.select("scope", "rows", "kept", share.alias("kept_share"), (F.lit(1.0) - share).alias("removed_share"))
+    return scopes.select("scope", "rows", "kept", share.alias("kept_share"), (F.lit(1.0) - share).alias("removed_share"))
 
 
 def account_activity(df: DataFrame) -> DataFrame:

@@ -18,17 +18,17 @@ def decoded_messages(spark: SparkSession, folder: str) -> DataFrame:
     return msg.decode_messages(read_table(spark, folder, MESSAGES))
 
 
-def write_quarantine(raw: DataFrame, decoded: DataFrame, path: str) -> None:
-    """Keep rejected messages (msg_seq, reason, raw value) so nothing is dropped silently."""
-    rejected = decoded.where(~F.col("is_valid")).select("msg_seq", F.col("reject_reason").alias("reason"))
-    rejected.join(raw.select("msg_seq", "msg_value"), "msg_seq").write.mode("overwrite").parquet(path)
-
-
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed transaction columns per message; invalid messages marked and quarantined."""
+    """Typed transaction columns per message; invalid messages marked and quarantined.
+
+    Messages are decoded once into a checkpoint; the quarantine (msg_seq,
+    reason, raw value) and the result are both read from it.
+    """
     raw = read_table(spark, folder, MESSAGES)
-    decoded = msg.decode_messages(raw)
-    write_quarantine(raw, decoded, run_folder(spark, "quarantine"))
+    decoded = msg.decode_messages(raw, keep=("msg_seq", "msg_value")).checkpoint(eager=True)
+    decoded.where(~F.col("is_valid")).select(
+        "msg_seq", F.col("reject_reason").alias("reason"), "msg_value"
+    ).write.mode("overwrite").parquet(run_folder(spark, "quarantine"))
     return decoded.select("msg_seq", "is_valid", *msg.DECODED_COLUMNS)
 
 
