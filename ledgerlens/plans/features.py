@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import columns as C
 from ledgerlens.operators import features as feat
+from ledgerlens.operators import validation as val
+from ledgerlens.operators.joins import attach_small
 from ledgerlens.session import run_folder
 from ledgerlens.sources.tables import history
 
@@ -153,3 +155,47 @@ WITH r AS (SELECT seq, {RATIO_SQL} AS r FROM txn_history WHERE {SCORABLE}),
 s AS (SELECT seq, least(r, 1) / greatest(r, 1) AS s FROM r)
 SELECT seq, round(s, 6) AS fraud_probability, CASE WHEN s >= 0.5 THEN 1 ELSE 0 END AS is_flagged FROM s
 """
+
+
+def dest_time_since_prev(spark: SparkSession, folder: str) -> DataFrame:
+    """Steps since the destination's previous scorable transaction, in the batch order.
+
+    A lag without a window: rows are numbered per destination with the
+    skew-safe running count, then each row is joined to the row numbered one
+    before it.  The join key is (destination, position), so a hot destination
+    spreads over the whole cluster.
+    """
+    rows = feat.scorable(history(spark, folder)).select("seq", "step", "nameOrig", "nameDest")
+    numbered = feat.with_dest_prior_count(rows, name="_pos")
+    previous = numbered.select(
+        "nameDest", (F.col("_pos") + 1).alias("_pos"), F.col("step").alias("_prev_step")
+    ).where(F.col("nameDest").isNotNull())
+    joined = numbered.join(previous, ["nameDest", "_pos"], "left")
+    return joined.select(
+        "seq", "nameDest", "step", (F.col("step") - F.col("_prev_step")).alias("steps_since_prev")
+    )
+
+
+DEST_TIME_SINCE_PREV_SQL = f"""
+SELECT seq, nameDest, step,
+       CASE WHEN nameDest IS NOT NULL THEN
+         step - lag(step) OVER (PARTITION BY nameDest ORDER BY step, nameOrig NULLS FIRST, seq) END AS steps_since_prev
+FROM txn_history WHERE {SCORABLE}
+"""
+
+
+def type_risk_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud rate of each exact type value among rows at or before the 80% step cut,
+    attached to every row after the cut (null for a type unseen before the cut)."""
+    h = history(spark, folder).select("seq", "step", "type", "isFraud")
+    train, test, _ = val.split_rows(h)
+    rates = train.groupBy("type").agg(F.avg("isFraud").alias("type_fraud_rate"))
+    return attach_small(test.select("seq", "type"), rates, ["type"], how="left")
+
+
+TYPE_RISK_ENCODING_SQL = """
+WITH c AS (SELECT quantile_cont(step, 0.8) AS cut FROM txn_history),
+r AS (SELECT type, avg(isFraud) AS type_fraud_rate FROM txn_history, c WHERE step <= cut GROUP BY type)
+SELECT seq, t.type, r.type_fraud_rate FROM txn_history t, c LEFT JOIN r ON t.type IS NOT DISTINCT FROM r.type
+WHERE t.step > c.cut
+"""

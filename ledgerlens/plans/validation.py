@@ -15,7 +15,9 @@ from ledgerlens.functions import columns as C
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import profiling as prof
 from ledgerlens.operators import validation as val
+from ledgerlens.operators.joins import attach_small
 from ledgerlens.operators.metrics import metric_summary, ranking_metrics
+from ledgerlens.operators.ranking import running_totals
 from ledgerlens.sources.tables import history
 
 SCORABLE = "type in ('TRANSFER','CASH_OUT')"
@@ -269,3 +271,38 @@ SELECT 'reconciled_fraud_share', (count(*) FILTER (WHERE isFraud = 1 AND abs(old
        / nullif(count(*) FILTER (WHERE isFraud = 1), 0) FROM txn_history
 """
 )
+
+
+def precision_recall_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall of the stand-in score at every distinct score used as threshold.
+
+    Thresholds run from the highest score down; ``tp`` and ``fp`` count the
+    frauds and legitimate rows scoring at or above the threshold.
+    """
+    rows = scorable_history(spark, folder).select("isFraud", standin_score().alias("score")).where(
+        F.col("score").isNotNull()
+    )
+    points = rows.groupBy("score").agg(
+        F.count_if(F.col("isFraud") == 1).alias("_pos"), F.count_if(F.col("isFraud") != 1).alias("_neg")
+    )
+    walked = running_totals(points, [], [F.col("score").desc()], sums={"tp": "_pos", "fp": "_neg"}, count_name="_r")
+    total = points.agg(F.sum("_pos").alias("_P"))
+    with_total = attach_small(walked, total, [])
+    return with_total.select(
+        F.col("score").alias("threshold"),
+        "tp",
+        "fp",
+        (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
+        C.safe_rate(F.col("tp"), F.col("_P")).alias("recall"),
+    )
+
+
+PRECISION_RECALL_CURVE_SQL = f"""
+WITH s AS (SELECT isFraud, least(r, 1) / greatest(r, 1) AS score
+           FROM (SELECT isFraud, {RATIO_SQL} AS r FROM txn_history WHERE {SCORABLE})),
+p AS (SELECT score, count(*) FILTER (WHERE isFraud = 1) AS pos, count(*) FILTER (WHERE isFraud <> 1) AS neg
+      FROM s WHERE score IS NOT NULL GROUP BY score),
+w AS (SELECT score, sum(pos) OVER (ORDER BY score DESC) AS tp, sum(neg) OVER (ORDER BY score DESC) AS fp,
+             sum(pos) OVER () AS total FROM p)
+SELECT score AS threshold, tp, fp, tp::DOUBLE / (tp + fp) AS precision, tp::DOUBLE / nullif(total, 0) AS recall FROM w
+"""

@@ -71,6 +71,9 @@ JOBS = {
     "speed_drift_by_step": (st.speed_drift_by_step, st.SPEED_DRIFT_BY_STEP_SQL),
     "score_drift_histogram": (st.score_drift_histogram, st.SCORE_DRIFT_HISTOGRAM_SQL),
     "reconcile_landed_speed": (st.reconcile_landed_speed, st.RECONCILE_LANDED_SPEED_SQL),
+    "dest_time_since_prev": (fe.dest_time_since_prev, fe.DEST_TIME_SINCE_PREV_SQL),
+    "type_risk_encoding": (fe.type_risk_encoding, fe.TYPE_RISK_ENCODING_SQL),
+    "precision_recall_curve": (va.precision_recall_curve, va.PRECISION_RECALL_CURVE_SQL),
 }
 
 
