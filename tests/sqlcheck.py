@@ -42,7 +42,15 @@ def _close(a, b) -> bool:
 
 
 def _key(row):
-    return tuple((0, "") if x is None else (1, round(x, 6) if isinstance(x, float) else str(x)) for x in row)
+    out = []
+    for x in row:
+        if x is None:
+            out.append((0, 0.0, ""))
+        elif isinstance(x, (int, float)) and not isinstance(x, bool):
+            out.append((1, round(float(x), 6), ""))
+        else:
+            out.append((2, 0.0, str(x)))
+    return tuple(out)
 
 
 def differences(got: pd.DataFrame, want: pd.DataFrame) -> str | None:
