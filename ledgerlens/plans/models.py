@@ -184,13 +184,23 @@ def walk_forward(frame: DataFrame, features, n: int = 5, min_pos: int = 5, paral
     return spark.createDataFrame(sorted(results), FOLD_SCHEMA)
 
 
+_FOLD_RESULTS: dict[tuple, list[tuple]] = {}
+
+
 def walk_forward_validation(spark: SparkSession, folder: str, parallelism: int = 5) -> DataFrame:
-    """Walk-forward ROC-AUC and average precision of the final and exploratory feature sets."""
+    """Walk-forward ROC-AUC and average precision of the final and exploratory feature sets.
+
+    The per-fold results (a handful of rows) are kept per input folder for
+    the life of the process, so a report that needs them again does not refit.
+    """
+    key = (spark.sparkContext.applicationId, folder)
+    schema = "feature_set string, " + FOLD_SCHEMA
+    if key in _FOLD_RESULTS:
+        return spark.createDataFrame(_FOLD_RESULTS[key], schema)
     frame = feat.model_frame(history(spark, folder)).checkpoint(eager=True)
     n = 5
     plans = {name: fold_plan(frame, features, n) for name, features in FEATURE_SETS.items()}
     jobs = [(name, k) for name, plan in plans.items() for k in plan[3]]
-    schema = "feature_set string, " + FOLD_SCHEMA
     if not jobs:
         return spark.createDataFrame([], schema)
 
@@ -200,8 +210,9 @@ def walk_forward_validation(spark: SparkSession, folder: str, parallelism: int =
         return (name, *_fit_fold(rows, FEATURE_SETS[name], lo, hi, n, fold, sizes))
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
-        results = list(pool.map(run, jobs))
-    return spark.createDataFrame(sorted(results, key=lambda r: (r[0], r[1])), schema)
+        results = sorted(pool.map(run, jobs), key=lambda r: (r[0], r[1]))
+    _FOLD_RESULTS[key] = results
+    return spark.createDataFrame(results, schema)
 
 
 def walk_forward_summary(per_fold: DataFrame) -> DataFrame:
