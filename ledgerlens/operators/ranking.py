@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.session import checkpoint_root, shuffle_partitions
+from ledgerlens.session import checkpoint_root
 
 _PART = "_rt_part"
 
@@ -124,7 +124,6 @@ def running_totals(
     """
     spark = df.sparkSession
     sums = dict(sums or {})
-    parts = partitions or shuffle_partitions(spark)
     checkpoint_root(spark)
 
     value_names = []
@@ -137,8 +136,12 @@ def running_totals(
         value_names.append(src)
 
     sort_spec = [F.col(g).asc_nulls_first() for g in partition_by] + [_as_sort(o) for o in order_by]
+    # Without an explicit count, adaptive execution sizes the range partitions
+    # to the data; coalescing only merges neighbouring ranges, so partition
+    # order still follows key order.
+    exchanged = keyed.repartitionByRange(partitions, *sort_spec) if partitions else keyed.repartitionByRange(*sort_spec)
     ranged = (
-        keyed.repartitionByRange(parts, *sort_spec)
+        exchanged
         .sortWithinPartitions(*sort_spec)
         .withColumn(_PART, F.spark_partition_id())
     )

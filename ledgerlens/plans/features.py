@@ -92,10 +92,9 @@ def write_feature_table(table: DataFrame, path: str) -> None:
     Range partitioning on step keeps each task to one or two folders, so the
     file count grows with the task count, not tasks times days.
     """
-    parts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     (
         table.withColumn("day", F.floor((F.col("step") - 1) / 24).cast("int"))
-        .repartitionByRange(parts, "step")
+        .repartitionByRange("step")
         .sortWithinPartitions("step")
         .write.mode("overwrite")
         .partitionBy("day")
