@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from ledgerlens.sources import csv_export, messages, staging
+import os
+
+from ledgerlens.sources import csv_export, messages, staging, topic
 
 GOOD = (
     '{"transaction_id": "t1", "step": 5, "type": "TRANSFER", "amount": 10.5, "nameOrig": "C1", '
@@ -84,3 +86,43 @@ def test_csv_rules(spark):
     assert sorted(got) == [2, 3]
     assert got[3]["type"] == " TRANSFER" and got[3]["oldbalanceOrg"] is None
     assert sorted(r["line_id"] for r in quarantine.collect()) == [4, 5, 6]
+
+
+def test_csv_inferred_reads_headed_files(spark, scratch):
+    header = ",".join(csv_export.CSV_HEADER)
+    path = f"{scratch}/exports"
+    os.makedirs(path)
+    # Made-up export file.
+    with open(f"{path}/a.csv", "w") as fh:
+        fh.write(header + "\n1,TRANSFER,10.5,C1,10.5,0.0,C2,0.0,10.5,1,0\n2,PAYMENT,3.0,C3,5.0,2.0,M1,0.0,0.0,0,0\n")
+    df = csv_export.read_csv_inferred(spark, path)
+    types = dict(df.dtypes)
+    assert df.count() == 2
+    assert types["step"] == "int" and types["amount"] == "double" and types["type"] == "string"
+
+
+def test_staging_folder_reader(spark, scratch):
+    # Made-up staging folder with two hourly subfolders.
+    for bucket, lines in (("2026-03-09--13", [_line("1"), _line("2")]), ("2026-03-09--14", [_line("3")])):
+        os.makedirs(f"{scratch}/staging/{bucket}")
+        with open(f"{scratch}/staging/{bucket}/part-0.json", "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    lines = staging.read_staging_folder(spark, f"{scratch}/staging")
+    rows = lines.collect()
+    assert sorted(r["bucket"] for r in rows) == ["2026-03-09--13", "2026-03-09--13", "2026-03-09--14"]
+    assert len({r["line_id"] for r in rows}) == 3
+    table = f"{scratch}/speed"
+    assert staging.land(spark, lines, table, 1) == 3
+
+
+def test_large_replay_limit_matches_top_k(spark):
+    rows = [(i * 7 % 101, 400 + i % 3) for i in range(101)]
+    df = spark.createDataFrame(rows, "seq long, step int")
+    old = topic.TOP_K_LIMIT
+    try:
+        topic.TOP_K_LIMIT = 5
+        ranked = {r["seq"] for r in topic.slice_feed(df, 401, 20).collect()}
+    finally:
+        topic.TOP_K_LIMIT = old
+    top = {r["seq"] for r in topic.slice_feed(df, 401, 20).collect()}
+    assert ranked == top and len(top) == 20
