@@ -27,6 +27,22 @@ def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
     return prof.profile_columns(history(spark, folder))
 
 
+_PROFILE_TYPES = (
+    ("seq", "bigint"), ("step", "int"), ("type", "string"), ("amount", "double"), ("nameOrig", "string"),
+    ("oldbalanceOrg", "double"), ("newbalanceOrig", "double"), ("nameDest", "string"), ("oldbalanceDest", "double"),
+    ("newbalanceDest", "double"), ("isFraud", "int"), ("isFlaggedFraud", "int"),
+)
+PROFILE_COLUMNS_SQL = (
+    "WITH t AS (SELECT count(*) AS n, "
+    + ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS n{i}" for i, (c, _) in enumerate(_PROFILE_TYPES))
+    + " FROM txn_history)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT {i + 1}::INT AS position, '{c}' AS column_name, '{t}' AS data_type, n{i} AS null_count, n AS row_count FROM t"
+        for i, (c, t) in enumerate(_PROFILE_TYPES)
+    )
+)
+
+
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions per label value and their percentage."""
     return prof.class_balance(history(spark, folder))

@@ -27,6 +27,7 @@ JOBS = {
     "model_frame": (fe.model_frame, fe.MODEL_FRAME_SQL),
     "flag_scores": (fe.flag_scores, fe.FLAG_SCORES_SQL),
     "dest_error_flag": (ex.dest_error_flag, ex.DEST_ERROR_FLAG_SQL),
+    "profile_columns": (ex.profile_columns, ex.PROFILE_COLUMNS_SQL),
     "class_balance": (ex.class_balance, ex.CLASS_BALANCE_SQL),
     "fraud_rate_by_type": (ex.fraud_rate_by_type, ex.FRAUD_RATE_BY_TYPE_SQL),
     "describe_by_label": (ex.describe_by_label, ex.DESCRIBE_BY_LABEL_SQL),
