@@ -126,6 +126,7 @@ def speed_batch_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     joined = rec.reconcile_join(speed, batch_side).checkpoint(eager=True)
 
     out: list[tuple] = [("replay", "start_step", float(start)), ("replay", "cut", _num(cut))]
+    out += _rows("batch_table", models_plan.table_totals(spark, "fraud.batch_scores").first())
     out += _rows("match_counts", rec.match_counts(speed, batch_side, joined).collect()[0])
     out += _rows("agreement", rec.agreement_rate(joined).collect()[0])
     for r in rec.flag_matrix(joined).collect():
