@@ -14,8 +14,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution with skew-join
-# splitting, UTC session time, ANSI semantics left at Spark's default.
+# splitting, UTC session time, ANSI semantics left at Spark's default, and
+# RocksDB for streaming state (per-destination counts never expire, so the
+# state grows with the number of accounts and should live off-heap).
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
