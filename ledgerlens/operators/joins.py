@@ -1,10 +1,13 @@
 """Joins of a large frame with a table derived from it by aggregation.
 
 Aggregated lookup tables (one row per group) are usually small, but their
-size grows with the number of groups, so they are broadcast only after
-their row count has been measured.  Past the limit the join is left to
-Spark's sort-merge join, where adaptive execution splits the partitions of
-hot keys on the large side.
+size grows with the number of groups, so they are never broadcast blindly.
+The join is left to adaptive execution: the aggregate is a shuffle stage
+whose size is measured when it finishes, and the join becomes a broadcast
+hash join only if that measured size is under
+``spark.sql.adaptive.autoBroadcastJoinThreshold``.  Past it the join stays a
+sort-merge join in which adaptive execution splits the partitions of hot
+keys on the large side.  No extra job is spent on counting.
 """
 
 from __future__ import annotations
@@ -14,16 +17,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table (rows) that is broadcast.
-BROADCAST_ROW_LIMIT = 200_000
-
-
 def attach_small(
     big: DataFrame,
     small: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    row_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Join ``small`` (a per-group table) onto ``big`` by the ``on`` columns.
 
@@ -41,8 +39,6 @@ def attach_small(
     for i, k in enumerate(on):
         c = big[k].eqNullSafe(renamed[f"_as_k{i}"])
         cond = c if cond is None else cond & c
-    if small.count() <= row_limit:
-        renamed = F.broadcast(renamed)
     joined = big.join(renamed, cond, how)
     return joined.drop(*[f"_as_k{i}" for i in range(len(on))])
 
