@@ -121,6 +121,8 @@ def running_totals(
     (end it with a unique column) when positions must be deterministic.
     Null group values form a group of their own.  String order entries sort
     ascending with nulls first; pass ``Column`` sort orders for anything else.
+    ``partitions`` fixes the number of range partitions; by default adaptive
+    execution sizes them to the data.
     """
     spark = df.sparkSession
     sums = dict(sums or {})
