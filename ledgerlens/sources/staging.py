@@ -83,18 +83,19 @@ def _spark_type(kind: str | None) -> T.DataType:
 def infer_line_schema(lines: DataFrame, column: str = "line") -> T.StructType:
     """Schema of JSON object lines: every key seen, integers as bigint, decimals as double.
 
-    Two aggregates: the distinct key names (a handful of rows), then one merged
-    variant type per key.  Known fields keep the staging order; new ones
+    One grouped aggregate: each object is exploded into its (key, value)
+    fields and the variant types of each key are merged.  Its result has one
+    row per distinct key.  Known fields keep the staging order; new ones
     follow in name order.
     """
-    keys = [r[0] for r in lines.select(F.explode(F.json_object_keys(column))).distinct().collect()]
-    if not keys:
-        return T.StructType([])
-    v = F.try_parse_json(F.col(column))
-    kinds = lines.agg(
-        *[F.schema_of_variant_agg(F.try_variant_get(v, f"$['{k}']", "variant")).alias(f"k{i}") for i, k in enumerate(keys)]
-    ).collect()[0]
-    types = {k: _spark_type(kinds[f"k{i}"]) for i, k in enumerate(keys)}
+    spark = lines.sparkSession
+    kinds = spark.sql(
+        "SELECT f.key AS key, schema_of_variant_agg(f.value) AS kind "
+        f"FROM {{lines}} l, LATERAL variant_explode_outer(try_parse_json(l.`{column}`)) f "
+        "WHERE f.key IS NOT NULL GROUP BY f.key",
+        lines=lines,
+    ).collect()
+    types = {r["key"]: _spark_type(r["kind"]) for r in kinds}
     known = [k for k in STAGED_FIELD_ORDER if k in types]
     extra = sorted(k for k in types if k not in STAGED_FIELD_ORDER)
     return T.StructType([T.StructField(k, types[k]) for k in known + extra])
