@@ -102,12 +102,28 @@ def write_feature_table(table: DataFrame, path: str) -> None:
     )
 
 
+def read_feature_table(spark: SparkSession, path: str, after_step: float | None = None,
+                       upto_step: float | None = None) -> DataFrame:
+    """Read a feature table written by ``write_feature_table``, optionally for
+    ``after_step < step <= upto_step``.
+
+    The step bounds are also turned into bounds on the day folders, so whole
+    folders are pruned before any file is opened.
+    """
+    table = spark.read.parquet(path)
+    if after_step is not None:
+        table = table.where((F.col("step") > F.lit(after_step)) & (F.col("day") >= F.lit(int((after_step - 1) // 24))))
+    if upto_step is not None:
+        table = table.where((F.col("step") <= F.lit(upto_step)) & (F.col("day") <= F.lit(int((upto_step - 1) // 24))))
+    return table.drop("day")
+
+
 def batch_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The four-feature table with join keys, written in day folders and read back."""
     table = feat.batch_feature_table(history(spark, folder))
     path = run_folder(spark, "batch_features")
     write_feature_table(table, path)
-    return spark.read.parquet(path).select(
+    return read_feature_table(spark, path).select(
         "seq", "step", "nameDest", "txn_key", "is_transfer_type",
         "amount_to_balance_ratio", "dest_txn_count_so_far", "amount", "isFraud",
     )
