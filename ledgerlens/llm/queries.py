@@ -6,9 +6,13 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.llm import packing, tokenizing
-from ledgerlens.llm.tables import table
+from ledgerlens.llm import packing, quality, tokenizing, toxicity
+from ledgerlens.llm.tables import in_remainder, table
+
+# From this score on a text counts as label 1.
+LEAST_SCORE = 0.7
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -24,3 +28,23 @@ def encode_texts(spark: SparkSession, folder: str) -> DataFrame:
 def pack_texts(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of at most 4096 tokens."""
     return packing.pack_documents(table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"))
+
+
+def _predicted(scores: DataFrame, parts: int, remainder: int) -> DataFrame:
+    return scores.withColumns({
+        "held_out": in_remainder("doc_id", parts, remainder), "predicted": (F.col("score") >= LEAST_SCORE).cast("int"),
+    })
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; ids with a CRC-32 of 2 modulo 4 are held out from training."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = quality.train_quality(docs, labels.filter(~in_remainder("doc_id", 4, 2)))
+    return _predicted(quality.score_quality(docs, model), 4, 2).select("doc_id", "held_out", "score", "predicted")
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document with its evidence; ids with a CRC-32 of 1 modulo 3 are held out from training."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    index = toxicity.train_toxicity(docs, labels.filter(~in_remainder("doc_id", 3, 1)))
+    return _predicted(toxicity.score_toxicity(docs, index), 3, 1).select("doc_id", "held_out", "score", "predicted", "evidence")
