@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import packing, quality, tokenizing, toxicity
+from ledgerlens.llm import near_duplicates, packing, quality, tokenizing, toxicity
 from ledgerlens.llm.tables import in_remainder, table
 
 # From this score on a text counts as label 1.
@@ -48,3 +48,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     index = toxicity.train_toxicity(docs, labels.filter(~in_remainder("doc_id", 3, 1)))
     return _predicted(toxicity.score_toxicity(docs, index), 3, 1).select("doc_id", "held_out", "score", "predicted", "evidence")
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate component of every document."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"))
