@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import near_duplicates, packing, quality, tokenizing, toxicity
+from ledgerlens.llm import ball_tree, near_duplicates, neighbour_graph, packing, quality, tokenizing, toxicity
 from ledgerlens.llm.tables import in_remainder, table
 
 # From this score on a text counts as label 1.
@@ -53,3 +53,13 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate component of every document."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"))
+
+
+def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten near neighbours of every hundredth vector, found on the neighbour graph of all vectors."""
+    return neighbour_graph.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def find_largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten largest integer inner products of every hundredth vector with all others."""
+    return ball_tree.largest_inner_products(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
