@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import ball_tree, near_duplicates, neighbour_graph, packing, quality, tokenizing, toxicity
+from ledgerlens.llm import ball_tree, near_duplicates, neighbour_graph, packing, quality, repeated_text, tokenizing, toxicity
 from ledgerlens.llm.tables import in_remainder, table
 
 # From this score on a text counts as label 1.
@@ -63,3 +63,8 @@ def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def find_largest_products(spark: SparkSession, folder: str) -> DataFrame:
     """Ten largest integer inner products of every hundredth vector with all others."""
     return ball_tree.largest_inner_products(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes that removing passages of 200 repeated bytes takes from every document, and a digest of the rest."""
+    return repeated_text.repetition_digests(table(spark, folder, "documents"))
