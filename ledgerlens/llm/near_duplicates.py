@@ -201,3 +201,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
         (F.col("component").isNull() | (F.col("component") == F.col("doc_id"))).alias("kept"),
     )
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each component: a row of its smallest id.  Rows without an id stay."""
+    dropped = near_duplicates(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
+    named = docs.filter("doc_id is not null").join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    return named.dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -183,11 +184,17 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     A null text counts as empty; an empty text has no features and gets the
     score of the bias alone.  Repeated rows are scored one by one.
     """
+    return with_quality(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), model, "score").select("doc_id", "score")
+
+
+def with_quality(docs: DataFrame, model: QualityModel, name: str) -> DataFrame:
+    """``docs`` with the score of each text in the column ``name``."""
     weights = docs.sparkSession.sparkContext.broadcast(model)
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         indicators, fitted = Indicators(), weights.value
-        for batch in batches:
-            yield {"doc_id": batch.column(0), "score": [fitted.score(indicators.of(x.as_py())) for x in batch.column(1)]}
+        for texts in batches:
+            yield pd.Series([fitted.score(indicators.of(x or "")) for x in texts], dtype=float)
 
-    return map_rows(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))), task, "doc_id long, score double")
+    return docs.withColumn(name, score(F.coalesce("text", F.lit(""))))

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import ball_tree, near_duplicates, neighbour_graph, packing, quality, repeated_text, tokenizing, toxicity
+from ledgerlens.llm import ball_tree, licenses, main_text, near_duplicates, neighbour_graph, packing, quality, repeated_text, tokenizing, toxicity
 from ledgerlens.llm.tables import in_remainder, table
 
 # From this score on a text counts as label 1.
@@ -68,3 +68,14 @@ def find_largest_products(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes that removing passages of 200 repeated bytes takes from every document, and a digest of the rest."""
     return repeated_text.repetition_digests(table(spark, folder, "documents"))
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = table(spark, folder, "pages")
+    return main_text.extract_main_text(pages, main_text.train_field(pages))
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in the lines of every document."""
+    return licenses.license_notices(table(spark, folder, "documents"))

@@ -255,7 +255,7 @@ def with_spans(docs: DataFrame) -> DataFrame:
 def maximal(spans: list[dict] | None) -> list[tuple[int, int]]:
     """Ascending spans with those that touch or overlap joined."""
     out: list[tuple[int, int]] = []
-    for span in spans or []:
+    for span in () if spans is None else spans:
         if out and span["start"] <= out[-1][1]:
             out[-1] = out[-1][0], max(out[-1][1], span["end"])
         else:

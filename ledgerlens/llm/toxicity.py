@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -195,17 +196,22 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     ``evidence`` has the ids of the nearest labelled examples.  A null text
     counts as empty.  Repeated rows are scored one by one.
     """
+    scored = with_toxicity(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), index, "vote", evidence=True)
+    return scored.select("doc_id", "vote.score", "vote.evidence")
+
+
+def with_toxicity(docs: DataFrame, index: ExampleIndex, name: str, evidence: bool = False) -> DataFrame:
+    """``docs`` with the score of each text in the column ``name``, or the score and its evidence."""
     shared = docs.sparkSession.sparkContext.broadcast(index)
     known = frozenset(index.idf)
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        fitted = shared.value
-        for batch in batches:
-            votes = []
-            for x in batch.column(1):
-                words = terms(x.as_py())
-                votes.append(fitted.vote({} if known.isdisjoint(words) else Counter(w for w in words if w in known)))
-            yield {"doc_id": batch.column(0), "score": [v[0] for v in votes], "evidence": [v[1] for v in votes]}
-
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
-    return map_rows(rows, task, "doc_id long, score double, evidence array<long>")
+    @F.pandas_udf("score double, evidence array<long>")
+    def vote(texts: pd.Series) -> pd.DataFrame:
+        votes = []
+        for x in texts:
+            words = terms(x)
+            votes.append(shared.value.vote({} if known.isdisjoint(words) else Counter(w for w in words if w in known)))
+        return pd.DataFrame({"score": [v[0] for v in votes], "evidence": [v[1] for v in votes]})
+
+    found = vote(F.coalesce("text", F.lit("")))
+    return docs.withColumn(name, found if evidence else found["score"])
