@@ -252,12 +252,18 @@ class WordEndEncoder(_Encoder):
         self._controls = regex.compile("[\x1c-\x1f]")
         self._spaces = regex.compile(rf"{_SPACE}+")
         self._pieces = _Cache(self._encode_piece, remembered)
+        # The same word comes with many signs around it.
+        self._known = _Cache(self._encode_known, remembered // 2)
+
+    def _encode_known(self, word: str) -> bytes:
+        return np.array(self.vocabulary.encode_word(word.encode()), "<u4").tobytes()
 
     def _encode_piece(self, piece: str) -> bytes:
         # Case is folded character by character: a capital sigma never becomes the final form.
-        plain = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
-        encode = self.vocabulary.encode_word
-        return np.array([i for word in self._words.findall(plain) for i in encode(word.encode())], "<u4").tobytes()
+        plain = piece.lower() if piece.isascii() else unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
+        if plain.isalpha() and plain.isascii():
+            return self._known[plain]
+        return b"".join(map(self._known.__getitem__, self._words.findall(plain)))
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
