@@ -219,6 +219,11 @@ LABELLED_PAGES = [
     f'<form class="newsletter"><p>Get our letter every week.</p><label>Mail</label></form><section id="comments" class="comment"><h3>Comments</h3><p>{_TEXT[0]}</p></section></article></body>',
     f'<body><div class="advert banner"><p>{_TEXT[0]}</p></div><div class="post"><div class="entry" data-main><h2>Short</h2><p>{_TEXT[2]}</p><p>{_TEXT[1]}</p></div>'
     f'<div class="share social"><a href="#">Share</a></div></div><div class="notice popup">{_PROSE}</div></body>',
+    # Text that reads like an article right behind one: only the names around it tell.
+    *(
+        f'<body><div class="menu">{_LINKS}</div><div class="{body}" data-main>{_PARAGRAPHS}</div><div class="{name}"><p>{_TEXT[0]}</p><p>{_TEXT[1]}</p></div></body>'
+        for body, name in (("content", "comments"), ("text", "sidebar"), ("article body", "related"), ("story", "advert ads ad"), ("post", "footer"), ("content", "cookie notice banner"))
+    ),
 ]
 
 
@@ -231,7 +236,7 @@ def train_field(pages: DataFrame, most: int = 200) -> PageField:
     """Fit the field on the labelled pages and on at most ``most`` pages that mark their article."""
     marked = pages.filter(F.lower("html").rlike(r"<(article|main)\b")).select("page_id", "html")
     rows = [r.html for r in marked.orderBy(F.xxhash64("page_id", "html")).limit(most).collect()]
-    sample = [(features(b), [x.main for x in b]) for b in map(blocks, LABELLED_PAGES)] * max(1, 1 + len(rows) // 16)
+    sample = [(features(b), [x.main for x in b]) for b in map(blocks, LABELLED_PAGES)] * max(8, len(rows) // 8)
     for i, page in enumerate(rows):
         row = blocks(page[:200_000])
         sample.append((features(row, _ARTICLE if i % 2 else frozenset()), _own_labels(row)))
