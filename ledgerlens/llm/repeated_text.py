@@ -28,7 +28,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -185,14 +184,14 @@ def _surroundings(texts: DataFrame) -> DataFrame:
                     if not met[key]:
                         met[key] = True
                         rows.append((place["gram"], None, start, None, around))
-                    rows.append((None, digest, start, start + len(around), None))
+                    rows.append((place["gram"] ^ start, digest, start, start + len(around), None))
             yield dict(zip(("gram", "digest", "start", "end", "around"), map(list, zip(*rows, strict=True)) if rows else [[]] * 5, strict=True))
 
     return map_rows(texts, task, "gram long, digest binary, start long, end long, around binary")
 
 
 def _compare(rows: DataFrame) -> DataFrame:
-    """Spans of each row's ``around`` that repeat among the rows of its anchor."""
+    """Spans of each row's ``around`` that repeat among the rows of its anchor, and the spans known before."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         hashes = PrefixHashes(2 * _SORTED)
@@ -208,7 +207,10 @@ def _compare(rows: DataFrame) -> DataFrame:
             return dict(zip(("digest", "start", "end"), map(list, zip(*out, strict=True)) if out else [[]] * 3, strict=True))
 
         for batch in batches:
-            for gram, digest, start, around in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            known = batch.filter(batch.column(4).is_null())
+            yield {"digest": known.column(1), "start": known.column(2), "end": known.column(3)}
+            open_ = batch.filter(batch.column(4).is_valid()).select([0, 1, 2, 4])
+            for gram, digest, start, around in zip(*(c.to_pylist() for c in open_.columns), strict=True):
                 if gram != last and size > _SORTED // 4 and waiting:
                     yield found()
                     waiting, size = [], 0
@@ -220,7 +222,7 @@ def _compare(rows: DataFrame) -> DataFrame:
         if waiting:
             yield found()
 
-    ordered = rows.select("gram", "digest", "start", "around").repartition("gram").sortWithinPartitions("gram")
+    ordered = rows.repartition("gram").sortWithinPartitions("gram")
     return map_rows(ordered, task, "digest binary, start long, end long")
 
 
@@ -235,10 +237,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     )
     copies = texts.groupBy("digest").agg(F.count("*").alias("n"), F.any_value(F.octet_length("text")).alias("end")).filter("n > 1")
     marked = texts.join(_repeated_anchors(texts), "mark").select("digest", "text", "places")
-    around = _surroundings(marked).persist(StorageLevel.DISK_ONLY)
     spans = (
-        _compare(around.filter("around is not null"))
-        .unionByName(around.filter("around is null").select("digest", "start", "end"))
+        _compare(_surroundings(marked))
         .unionByName(copies.select("digest", F.lit(0).cast("long").alias("start"), F.col("end").cast("long").alias("end")))
     )
     return spans.groupBy("digest").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
