@@ -58,8 +58,15 @@ def amount_to_balance_ratio(amount="amount", old="oldbalanceOrg") -> Column:
 
 
 def near_ratio(ratio: Column) -> Column:
-    """``least(r, 1) / greatest(r, 1)``: 1 when the amount empties the balance."""
-    return F.try_divide(F.least(ratio, F.lit(1.0)), F.greatest(ratio, F.lit(1.0)))
+    """``least(r, 1) / greatest(r, 1)``: 1 when the amount empties the balance; null without a ratio."""
+    near = F.try_divide(F.least(ratio, F.lit(1.0)), F.greatest(ratio, F.lit(1.0)))
+    return F.when(ratio.isNotNull(), near)
+
+
+def iso_instant(text: Column) -> Column:
+    """Time of an ISO-8601 text with date, time and offset; null for anything else."""
+    whole = text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$")
+    return F.when(whole, text.try_cast("timestamp"))
 
 
 def flag_at(score: Column, threshold: float = 0.5) -> Column:

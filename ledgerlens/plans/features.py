@@ -167,7 +167,7 @@ def flag_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 FLAG_SCORES_SQL = f"""
 WITH r AS (SELECT seq, {RATIO_SQL} AS r FROM txn_history WHERE {SCORABLE}),
-s AS (SELECT seq, least(r, 1) / greatest(r, 1) AS s FROM r)
+s AS (SELECT seq, CASE WHEN r IS NOT NULL THEN least(r, 1) / greatest(r, 1) END AS s FROM r)
 SELECT seq, round(s, 6) AS fraud_probability, CASE WHEN s >= 0.5 THEN 1 ELSE 0 END AS is_flagged FROM s
 """
 

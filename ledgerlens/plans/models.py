@@ -2,9 +2,9 @@
 
 The batch model and the speed model are the same fit: class-weighted boosted
 trees on the four final features of the scorable rows at or before the 80%
-step cut.  Fitting 200 rounds is the expensive part of every job here, so a
-fit is kept per input folder for the life of the process and reused by the
-jobs that need the same model.
+step cut.  Every job fits on the data as it is now.  Fitting 200 rounds is the
+expensive part, so jobs take the result of :func:`batch_model` as ``fitted``
+to share one fit.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from ledgerlens.schema import EXPLORATORY_FEATURES, FINAL_FEATURES
 from ledgerlens.session import run_folder
 from ledgerlens.sources.tables import history
 
-_FITS: dict[tuple, tuple[PipelineModel, DataFrame, float | None]] = {}
+Fitted = tuple[PipelineModel, DataFrame, float | None]
 
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,20 +32,16 @@ def feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return feat.batch_feature_table(history(spark, folder)).checkpoint(eager=True)
 
 
-def batch_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, DataFrame, float | None]:
+def batch_model(spark: SparkSession, folder: str) -> Fitted:
     """(model, feature table, cut): the final-feature model fitted on rows at or before the cut."""
-    key = (spark.sparkContext.applicationId, folder, FINAL_FEATURES)
-    if key not in _FITS:
-        table = feature_table(spark, folder)
-        cut = val.step_cut(table)
-        train = table.where(F.col("step") <= F.lit(cut))
-        _FITS[key] = (mdl.fit_gbt(train, FINAL_FEATURES), table, cut)
-    return _FITS[key]
+    table = feature_table(spark, folder)
+    cut = val.step_cut(table)
+    return mdl.fit_gbt(table.where(F.col("step") <= F.lit(cut)), FINAL_FEATURES), table, cut
 
 
-def train_gbt(spark: SparkSession, folder: str) -> DataFrame:
+def train_gbt(spark: SparkSession, folder: str, fitted: Fitted | None = None) -> DataFrame:
     """Fit the batch model; report trees, deepest tree, training rows and training ROC-AUC."""
-    model, table, cut = batch_model(spark, folder)
+    model, table, cut = fitted or batch_model(spark, folder)
     train = mdl.complete_rows(table.where(F.col("step") <= F.lit(cut)), FINAL_FEATURES)
     scored = mdl.probability_of_fraud(model, train, out="p")
     trees, depth = mdl.tree_summary(model)
@@ -58,29 +54,29 @@ def train_gbt(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def score_batch(spark: SparkSession, folder: str) -> DataFrame:
+def score_batch(spark: SparkSession, folder: str, fitted: Fitted | None = None) -> DataFrame:
     """Class-1 probability and flag of every scorable row, all steps."""
-    model, table, _ = batch_model(spark, folder)
+    model, table, _ = fitted or batch_model(spark, folder)
     scored = mdl.probability_of_fraud(model, table, out="probability")
     return scored.select("seq", "probability", C.flag_at(F.col("probability")).alias("flag"))
 
 
-def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+def feature_importance(spark: SparkSession, folder: str, fitted: Fitted | None = None) -> DataFrame:
     """Normalised importances of the batch model, rank 1 for the largest."""
-    model, _, _ = batch_model(spark, folder)
+    model, _, _ = fitted or batch_model(spark, folder)
     return mdl.importances(model)
 
 
-def train_speed_model(spark: SparkSession, folder: str) -> DataFrame:
+def train_speed_model(spark: SparkSession, folder: str, fitted: Fitted | None = None) -> DataFrame:
     """Fit and save the speed model with its feature order; report its importances."""
-    model, _, _ = batch_model(spark, folder)
+    model, _, _ = fitted or batch_model(spark, folder)
     mdl.save_model(model, run_folder(spark, "speed_model"))
     return mdl.importances(model)
 
 
-def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+def model_roundtrip(spark: SparkSession, folder: str, fitted: Fitted | None = None) -> DataFrame:
     """Save the model, load it back, and count rows where the two score differently."""
-    model, table, _ = batch_model(spark, folder)
+    model, table, _ = fitted or batch_model(spark, folder)
     path = run_folder(spark, "model")
     mdl.save_model(model, path)
     reloaded, order = mdl.load_model(path)
@@ -94,13 +90,17 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumn("features", F.lit(",".join(order)))
 
 
-def batch_retrain(spark: SparkSession, folder: str, database: str = "fraud", table_name: str = "batch_scores") -> DataFrame:
+def batch_retrain(
+    spark: SparkSession, folder: str, database: str = "fraud", table_name: str = "batch_scores",
+    fitted: Fitted | None = None,
+) -> DataFrame:
     """The batch layer: fit before the cut, score the rows after it, save model and scored table.
 
     The scored test rows overwrite a catalog table (its database is created
-    if needed, in the run folder); the job returns the table as read back.
+    if needed, in the run folder) and its row and fraud counts are written beside
+    it; the job returns the table as read back.
     """
-    model, table, cut = batch_model(spark, folder)
+    model, table, cut = fitted or batch_model(spark, folder)
     mdl.save_model(model, run_folder(spark, "batch_model"))
     test = table.where(F.col("step") > F.lit(cut))
     scored = mdl.probability_of_fraud(model, test, out="batch_fraud_probability")
@@ -112,6 +112,7 @@ def batch_retrain(spark: SparkSession, folder: str, database: str = "fraud", tab
     location = run_folder(spark, f"{database}_db")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     out.write.mode("overwrite").saveAsTable(f"{database}.{table_name}")
+    table_totals(spark, f"{database}.{table_name}").write.parquet(run_folder(spark, f"{table_name}_totals"))
     return spark.table(f"{database}.{table_name}")
 
 

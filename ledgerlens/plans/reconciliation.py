@@ -64,7 +64,7 @@ def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
 JOINED_SQL = f"""
 WITH r AS (SELECT seq, step, nameOrig, nameDest, isFraud, {KEY_SQL} AS txn_key, {RATIO_SQL} AS x
            FROM txn_history WHERE {SCORABLE}),
-k AS (SELECT *, least(x, 1) / greatest(x, 1) AS near FROM r WHERE txn_key IS NOT NULL),
+k AS (SELECT *, CASE WHEN x IS NOT NULL THEN least(x, 1) / greatest(x, 1) END AS near FROM r WHERE txn_key IS NOT NULL),
 c AS (SELECT quantile_cont(step, 0.8) AS cut FROM k),
 b0 AS (SELECT *, row_number() OVER (PARTITION BY nameDest ORDER BY step, nameOrig NULLS FIRST, seq) - 1 AS nb FROM k),
 b AS (SELECT txn_key, isFraud, near * near * 50 / (50 + nb) AS p, nb FROM b0, c WHERE step > cut),

@@ -102,7 +102,7 @@ ORDER BY fraud_probability DESC, transaction_id ASC LIMIT 20
 def scoring_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Send-to-commit latency per hourly staging folder: p50, p99 and max in milliseconds."""
     lines = read_table(spark, folder, STAGED)
-    ts = F.get_json_object("line", "$.event_timestamp").try_cast("timestamp")
+    ts = C.iso_instant(F.get_json_object("line", "$.event_timestamp"))
     lat = lines.select(
         "bucket", ((F.unix_micros("written_at") - F.unix_micros(ts)) / 1000.0).alias("latency_ms")
     ).where(F.col("latency_ms").isNotNull())

@@ -107,7 +107,7 @@ def average_precision(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _POINTS = f"""
-WITH s AS (SELECT type, isFraud, least(r, 1) / greatest(r, 1) AS score
+WITH s AS (SELECT type, isFraud, CASE WHEN r IS NOT NULL THEN least(r, 1) / greatest(r, 1) END AS score
            FROM (SELECT type, isFraud, {RATIO_SQL} AS r FROM txn_history WHERE {SCORABLE})),
 g AS (SELECT type AS grp, isFraud, score FROM s WHERE score IS NOT NULL
       UNION ALL SELECT 'ALL', isFraud, score FROM s WHERE score IS NOT NULL),
@@ -158,7 +158,7 @@ def _standin_fold_metrics(rows: DataFrame, n: int = 5, min_pos: int = 5) -> Data
 
 
 _FOLD_POINTS = f"""
-WITH r AS (SELECT step, isFraud, least(x, 1) / greatest(x, 1) AS score
+WITH r AS (SELECT step, isFraud, CASE WHEN x IS NOT NULL THEN least(x, 1) / greatest(x, 1) END AS score
            FROM (SELECT step, isFraud, {RATIO_SQL} AS x FROM txn_history WHERE {SCORABLE})),
 b AS (SELECT min(step) AS lo, max(step) AS hi FROM r),
 f AS (SELECT i AS fold FROM range(1, 6) t(i)),
@@ -298,7 +298,7 @@ def precision_recall_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PRECISION_RECALL_CURVE_SQL = f"""
-WITH s AS (SELECT isFraud, least(r, 1) / greatest(r, 1) AS score
+WITH s AS (SELECT isFraud, CASE WHEN r IS NOT NULL THEN least(r, 1) / greatest(r, 1) END AS score
            FROM (SELECT isFraud, {RATIO_SQL} AS r FROM txn_history WHERE {SCORABLE})),
 p AS (SELECT score, count(*) FILTER (WHERE isFraud = 1) AS pos, count(*) FILTER (WHERE isFraud <> 1) AS neg
       FROM s WHERE score IS NOT NULL GROUP BY score),

@@ -61,27 +61,36 @@ SCORED_LINE_SCHEMA = T.StructType(
     ]
 )
 
-_VARIANT_TO_SPARK = (
-    (("BIGINT", "INT", "SMALLINT", "TINYINT"), T.LongType()),
-    (("DOUBLE", "FLOAT"), T.DoubleType()),
-    (("BOOLEAN",), T.BooleanType()),
+_WHOLE_FIELDS = ("step", "dest_txn_count_so_far", "is_transfer_type", "is_flagged")
+_AMOUNT_FIELDS = (
+    "amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest",
+    "amount_to_balance_ratio", "fraud_probability",
 )
+_NUMBERS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
 
 
-def _spark_type(kind: str | None) -> T.DataType:
-    if kind is None:
+def _spark_type(name: str, kind: str | None) -> T.DataType | None:
+    """Type of a field, the same whatever values a load happens to hold.
+
+    Known fields have their own type.  New numbers are doubles, because whole
+    numbers in one load may be followed by decimals in the next.  A new field
+    that is always null has no type yet and waits for a load with values.
+    """
+    if name in _WHOLE_FIELDS:
+        return T.LongType()
+    if name in _AMOUNT_FIELDS:
+        return T.DoubleType()
+    if name in STAGED_FIELD_ORDER:
         return T.StringType()
-    if kind.startswith("DECIMAL"):
-        # Integral decimals (DECIMAL(p,0)) hold JSON integers too large for a BIGINT.
+    if kind is None or kind == "VOID":
+        return None
+    if kind.startswith(_NUMBERS):
         return T.DoubleType()
-    for names, spark_type in _VARIANT_TO_SPARK:
-        if kind in names:
-            return spark_type
-    return T.StringType()
+    return T.BooleanType() if kind == "BOOLEAN" else T.StringType()
 
 
 def infer_line_schema(lines: DataFrame, column: str = "line") -> T.StructType:
-    """Schema of JSON object lines: every key seen, integers as bigint, decimals as double.
+    """Schema of JSON object lines: every key seen that has a value somewhere, or is a known field.
 
     One grouped aggregate: each object is exploded into its (key, value)
     fields and the variant types of each key are merged.  Its result has one
@@ -95,7 +104,7 @@ def infer_line_schema(lines: DataFrame, column: str = "line") -> T.StructType:
         "WHERE f.key IS NOT NULL GROUP BY f.key",
         lines=lines,
     ).collect()
-    types = {r["key"]: _spark_type(r["kind"]) for r in kinds}
+    types = {r["key"]: t for r in kinds if (t := _spark_type(r["key"], r["kind"])) is not None}
     known = [k for k in STAGED_FIELD_ORDER if k in types]
     extra = sorted(k for k in types if k not in STAGED_FIELD_ORDER)
     return T.StructType([T.StructField(k, types[k]) for k in known + extra])
@@ -149,7 +158,7 @@ def append_new(
     if seen is not None:
         # Columns the table already has keep the table's type; new ones widen it.
         current = {f.name: f.dataType for f in read_speed_table(spark, table_path).schema.fields}
-        rows = rows.select(*[F.col(c).cast(current[c]).alias(c) if c in current else F.col(c) for c in rows.columns])
+        rows = rows.select(*[F.col(c).try_cast(current[c]).alias(c) if c in current else F.col(c) for c in rows.columns])
         rows = rows.join(seen, key, "left_anti")
     if load is None:
         fresh = rows.checkpoint(eager=True)

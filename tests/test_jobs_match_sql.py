@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerlens.plans import activity as ac
 from ledgerlens.plans import exploration as ex
 from ledgerlens.plans import features as fe
 from ledgerlens.plans import ingest as ig
@@ -18,6 +19,8 @@ from ledgerlens.plans import validation as va
 from tests.sqlcheck import differences, duck
 
 JOBS = {
+    "rolling_dest_activity": (ac.rolling_dest_activity, ac.ROLLING_DEST_ACTIVITY_SQL),
+    "delayed_label_join": (ac.delayed_label_join, ac.DELAYED_LABEL_JOIN_SQL),
     "txn_key": (fe.txn_key, fe.TXN_KEY_SQL),
     "balance_errors": (fe.balance_errors, fe.BALANCE_ERRORS_SQL),
     "dest_txn_count": (fe.dest_txn_count, fe.DEST_TXN_COUNT_SQL),

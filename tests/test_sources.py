@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
+from ledgerlens.functions import columns as C
 from ledgerlens.sources import csv_export, messages, staging, topic
 
 GOOD = (
@@ -115,14 +118,42 @@ def test_staging_folder_reader(spark, scratch):
     assert staging.land(spark, lines, table, 1) == 3
 
 
-def test_large_replay_limit_matches_top_k(spark):
+def test_replay_limit_takes_first_rows(spark):
     rows = [(i * 7 % 101, 400 + i % 3) for i in range(101)]
     df = spark.createDataFrame(rows, "seq long, step int")
-    old = topic.TOP_K_LIMIT
+    ranked = {r["seq"] for r in topic.slice_feed(df, 401, 20).collect()}
+    top = set(sorted(seq for seq, step in rows if step >= 401)[:20])
+    assert ranked == top and len(top) == 20
+
+
+def test_landing_keeps_decimals_after_whole_amounts(spark, scratch):
+    # Made-up staging lines: whole amounts and an empty new field first.
+    first = spark.createDataFrame([(1, '{"transaction_id": "a", "amount": 2, "fee": 1, "memo": null}')], "line_id long, line string")
+    later = spark.createDataFrame([(2, '{"transaction_id": "b", "amount": 2.75, "fee": 0.5, "memo": 7.5}')], "line_id long, line string")
+    table = f"{scratch}/speed"
+    assert staging.land(spark, first, table, 1) == 1
+    assert staging.land(spark, first.union(later), table, 2) == 1
+    rows = {r.transaction_id: r for r in staging.read_speed_table(spark, table).collect()}
+    assert (rows["b"].amount, rows["b"].fee, rows["b"].memo) == (2.75, 0.5, 7.5)
+    assert (rows["a"].amount, rows["a"].memo) == (2.0, None)
+
+
+def test_send_time_is_utc_in_any_session(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        topic.TOP_K_LIMIT = 5
-        ranked = {r["seq"] for r in topic.slice_feed(df, 401, 20).collect()}
+        text = spark.sql("SELECT timestamp'2026-03-09 12:00:00Z' AS t").select(topic.send_time_text(F.col("t"))).first()[0]
     finally:
-        topic.TOP_K_LIMIT = old
-    top = {r["seq"] for r in topic.slice_feed(df, 401, 20).collect()}
-    assert ranked == top and len(top) == 20
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert text == "2026-03-09T12:00:00.000000+00:00"
+
+
+def test_event_time_needs_a_full_instant(spark):
+    texts = ["12:30", "2026-03-09", "2026-03-09T12:30:00", "2026-03-09T12:30:00.5+00:00", "2026-03-09T12:30:00Z", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(C.iso_instant(F.col("t")).isNotNull().alias("ok"))
+    assert [r.ok for r in rows.collect()] == [False, False, False, True, True, False]
+
+
+def test_missing_ratio_gives_no_score(spark):
+    rows = spark.createDataFrame([(5.0, None), (5.0, -1.0), (5.0, 4.0)], "amount double, oldbalanceOrg double")
+    score = C.near_ratio(C.amount_to_balance_ratio())
+    assert [tuple(r) for r in rows.select(score, C.flag_at(score)).collect()] == [(None, 0), (None, 0), (1.0, 1)]
