@@ -221,8 +221,9 @@ LABELLED_PAGES = [
     f'<div class="share social"><a href="#">Share</a></div></div><div class="notice popup">{_PROSE}</div></body>',
     # Text that reads like an article right behind one: only the names around it tell.
     *(
-        f'<body><div class="menu">{_LINKS}</div><div class="{body}" data-main>{_PARAGRAPHS}</div><div class="{name}"><p>{_TEXT[0]}</p><p>{_TEXT[1]}</p></div></body>'
+        f'<body><div class="menu">{_LINKS}</div><div class="{body}" data-main>{_PARAGRAPHS}</div><div class="{name}">{after}</div></body>'
         for body, name in (("content", "comments"), ("text", "sidebar"), ("article body", "related"), ("story", "advert ads ad"), ("post", "footer"), ("content", "cookie notice banner"))
+        for after in (f"<p>{_TEXT[0]}</p>", f"<p>{_TEXT[0]}</p><p>{_TEXT[1]}</p>")
     ),
 ]
 
