@@ -161,7 +161,7 @@ def _surroundings(texts: DataFrame) -> DataFrame:
     """What lies around each repeated anchor.
 
     Rows with ``around`` are still to be compared.  Surroundings met before in
-    the task are known to repeat: their rows have the span instead, and the
+    the task are known to repeat: a text's spans of these are joined, and the
     second time they are sent on without an owner, for the first to be found.
     """
 
@@ -171,6 +171,7 @@ def _surroundings(texts: DataFrame) -> DataFrame:
             rows: list[tuple] = []
             for digest, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
                 data = text.as_py().encode("utf-8", "replace")
+                known: list[dict] = []
                 for place in sorted(places.as_py(), key=lambda p: p["first"]):
                     start = place["first"]
                     around = data[start : place["last"] + LENGTH]
@@ -184,7 +185,9 @@ def _surroundings(texts: DataFrame) -> DataFrame:
                     if not met[key]:
                         met[key] = True
                         rows.append((place["gram"], None, start, None, around))
-                    rows.append((place["gram"] ^ start, digest, start, start + len(around), None))
+                    known.append({"start": start, "end": start + len(around)})
+                # Spread over all keys, as they need no company.
+                rows += [(xxhash.xxh3_64_intdigest(digest, a) >> 1, digest, a, b, None) for a, b in maximal(known)]
             yield dict(zip(("gram", "digest", "start", "end", "around"), map(list, zip(*rows, strict=True)) if rows else [[]] * 5, strict=True))
 
     return map_rows(texts, task, "gram long, digest binary, start long, end long, around binary")
