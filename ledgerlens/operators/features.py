@@ -26,20 +26,12 @@ def scorable(df: DataFrame, type_col: str = "type") -> DataFrame:
     return df.where(C.is_scorable(type_col))
 
 
-def with_txn_key(df: DataFrame, name: str = "txn_key") -> DataFrame:
-    return df.withColumn(name, C.txn_key())
-
-
 def with_balance_errors(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {"orig_balance_error": C.orig_balance_error(), "dest_balance_error": C.dest_balance_error()}
     )
 
 
-def with_ratio(df: DataFrame) -> DataFrame:
-    return df.withColumn("amount_to_balance_ratio", C.amount_to_balance_ratio())
-
-
 def with_dest_prior_count(df: DataFrame, order=BATCH_ORDER, name: str = "dest_txn_count_so_far") -> DataFrame:
     """Earlier rows of the frame to the same ``nameDest`` in ``order``; null without a destination."""
     return prior_count(df, "nameDest", list(order), name=name)

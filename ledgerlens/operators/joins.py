@@ -17,6 +17,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Lookup rows that :func:`attach_few` sends to every task at most.
+FEW_ROWS = 10_000
+
+
+def attach_few(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a lookup table of a handful of groups onto ``big`` without moving ``big``.
+
+    Labels, layers and types have so few values that a shuffle by them would
+    put the whole of ``big`` into as many tasks.  ``small`` is worked out
+    first and counted; up to ``FEW_ROWS`` rows it is broadcast, and beyond
+    that the join is that of :func:`attach_small`.
+    """
+    saved = small.checkpoint(eager=True)
+    return attach_small(big, F.broadcast(saved) if saved.count() <= FEW_ROWS else saved, on, how)
+
+
 def attach_small(
     big: DataFrame,
     small: DataFrame,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import columns as C
-from ledgerlens.operators.joins import attach_small
+from ledgerlens.operators.joins import attach_few, attach_small
 from ledgerlens.operators.quantiles import approx_quantiles, describe, exact_quantiles, unpivot_measures
 from ledgerlens.schema import LEGIT_TAIL_PERCENTILES, MONEY_COLUMNS
 
@@ -76,7 +76,7 @@ def box_stats(df: DataFrame, value: str = "amount", label: str = "isFraud") -> D
         F.max(F.when(F.col("prob") == 0.5, F.col("value"))).alias("median"),
         F.max(F.when(F.col("prob") == 0.75, F.col("value"))).alias("q3"),
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
-    with_q = attach_small(rows, qs, [label])
+    with_q = attach_few(rows, qs, [label])
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
     whiskers = with_q.groupBy(label).agg(

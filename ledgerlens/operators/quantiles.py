@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import attach_small
+from ledgerlens.operators.joins import attach_few, attach_small
 from ledgerlens.operators.ranking import running_totals
 
 
@@ -46,7 +46,7 @@ def exact_quantiles(
     ranked = running_totals(counted, group_by, [value], sums={"_q_cum": "_q_c"}, count_name="_q_pos")
     # Group sizes from the materialised running totals: no second pass over the input.
     sizes = ranked.groupBy(*group_by).agg(F.max("_q_cum").alias("_q_n"))
-    with_n = attach_small(ranked, sizes, group_by)
+    with_n = attach_few(ranked, sizes, group_by) if group_by else attach_small(ranked, sizes, [])
 
     targets = F.array(
         *[

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import columns as C
-from ledgerlens.operators.joins import attach_small
+from ledgerlens.operators.joins import attach_few, attach_small
 from ledgerlens.operators.metrics import ranking_metrics
 from ledgerlens.operators.profiling import binned_counts
 
@@ -130,7 +130,7 @@ def score_histogram(joined: DataFrame, bins: int = 50) -> DataFrame:
     """Per layer, counts in equal bins over that layer's own min..max."""
     long = layer_scores(joined).where(F.col("probability").isNotNull()).select("layer", "probability")
     ranges = long.groupBy("layer").agg(F.min("probability").alias("_lo"), F.max("probability").alias("_hi"))
-    with_range = attach_small(long, ranges, ["layer"])
+    with_range = attach_few(long, ranges, ["layer"])
     return binned_counts(with_range, "probability", "_lo", "_hi", bins, ["layer"]).select(
         "layer", "bin", "bin_lo", "bin_hi", "count"
     )

@@ -129,7 +129,3 @@ def class_weights(train: DataFrame, label: str = "isFraud") -> DataFrame:
         F.count_if(F.col(label) == 0).alias("negatives"),
         F.count_if(F.col(label) == 1).alias("positives"),
     ).withColumn("pos_weight", F.col("negatives") / F.greatest(F.col("positives"), F.lit(1)).cast("double"))
-
-
-def with_class_weight(train: DataFrame, pos_weight: float, label: str = "isFraud", name: str = "weight") -> DataFrame:
-    return train.withColumn(name, F.when(F.col(label) == 1, F.lit(float(pos_weight))).otherwise(F.lit(1.0)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import columns as C
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import validation as val
-from ledgerlens.operators.joins import attach_small
+from ledgerlens.operators.joins import attach_few
 from ledgerlens.session import run_folder
 from ledgerlens.sources.tables import history
 
@@ -205,7 +205,7 @@ def type_risk_encoding(spark: SparkSession, folder: str) -> DataFrame:
     h = history(spark, folder).select("seq", "step", "type", "isFraud")
     train, test, _ = val.split_rows(h)
     rates = train.groupBy("type").agg(F.avg("isFraud").alias("type_fraud_rate"))
-    return attach_small(test.select("seq", "type"), rates, ["type"], how="left")
+    return attach_few(test.select("seq", "type"), rates, ["type"], how="left")
 
 
 TYPE_RISK_ENCODING_SQL = """

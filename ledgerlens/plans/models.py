@@ -168,52 +168,31 @@ def _fit_fold(rows: DataFrame, features, lo: int, hi: int, n: int, fold: int, si
     return (fold, trn, tst, trf / trn if trn else None, tsf / tst if tst else None, auc, ap)
 
 
-def walk_forward(frame: DataFrame, features, n: int = 5, min_pos: int = 5, parallelism: int = 5) -> DataFrame:
-    """Fit on each kept fold's training steps, score its test steps: sizes, rates and exact metrics.
+def walk_forward_validation(spark: SparkSession, folder: str, parallelism: int = 5, summary: str | None = None) -> DataFrame:
+    """Walk-forward ROC-AUC and average precision of the final and exploratory feature sets.
 
     Each fold's fit is an independent set of distributed jobs, so up to
     ``parallelism`` folds are fitted at once from driver threads (as MLlib's
-    cross-validation does); raise it only as far as cluster memory allows
-    for that many cached training sets.
-    """
-    spark = frame.sparkSession
-    rows, lo, hi, kept = fold_plan(frame, features, n, min_pos)
-    if not kept:
-        return spark.createDataFrame([], FOLD_SCHEMA)
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(kept)))) as pool:
-        results = list(pool.map(lambda k: _fit_fold(rows, features, lo, hi, n, k[0], k[1]), kept))
-    return spark.createDataFrame(sorted(results), FOLD_SCHEMA)
-
-
-_FOLD_RESULTS: dict[tuple, list[tuple]] = {}
-
-
-def walk_forward_validation(spark: SparkSession, folder: str, parallelism: int = 5) -> DataFrame:
-    """Walk-forward ROC-AUC and average precision of the final and exploratory feature sets.
-
-    The per-fold results (a handful of rows) are kept per input folder for
-    the life of the process, so a report that needs them again does not refit.
+    cross-validation does); raise it only as far as cluster memory allows for
+    that many cached training sets.  Mean and deviation of each metric over
+    the folds are saved as ``summary``.
     """
-    key = (spark.sparkContext.applicationId, folder)
     schema = "feature_set string, " + FOLD_SCHEMA
-    if key in _FOLD_RESULTS:
-        return spark.createDataFrame(_FOLD_RESULTS[key], schema)
     frame = feat.model_frame(history(spark, folder)).checkpoint(eager=True)
     n = 5
     plans = {name: fold_plan(frame, features, n) for name, features in FEATURE_SETS.items()}
     jobs = [(name, k) for name, plan in plans.items() for k in plan[3]]
-    if not jobs:
-        return spark.createDataFrame([], schema)
 
     def run(job):
         name, (fold, sizes) = job
         rows, lo, hi, _ = plans[name]
         return (name, *_fit_fold(rows, FEATURE_SETS[name], lo, hi, n, fold, sizes))
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = sorted(pool.map(run, jobs), key=lambda r: (r[0], r[1]))
-    _FOLD_RESULTS[key] = results
-    return spark.createDataFrame(results, schema)
+    per_fold = spark.createDataFrame(results, schema)
+    walk_forward_summary(per_fold).write.parquet(summary or run_folder(spark, "fold_summary"))
+    return per_fold
 
 
 def walk_forward_summary(per_fold: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from ledgerlens.operators import features as feat
 from ledgerlens.operators import reconcile as rec
 from ledgerlens.operators import validation as val
 from ledgerlens.operators.ranking import prior_count
+from ledgerlens.session import run_folder
 from ledgerlens.sources.tables import history
 
 SCORABLE = "type in ('TRANSFER','CASH_OUT')"
@@ -56,9 +57,36 @@ def joined_layers(spark: SparkSession, folder: str) -> DataFrame:
     return rec.reconcile_join(speed, batch)
 
 
-def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
-    """Speed and batch scores joined on txn_key, one row per joined pair."""
-    return joined_layers(spark, folder)
+REPORTS = {
+    "agreement_rate": rec.agreement_rate,
+    "flag_matrix": rec.flag_matrix,
+    "layer_metrics": rec.layer_metrics,
+    "disagreements": rec.disagreements,
+    "false_negatives": rec.false_negatives,
+    "score_histogram": rec.score_histogram,
+    "outcome_classes": rec.outcome_classes,
+    "state_gap": rec.state_gap,
+}
+
+
+def save_reconciliation(speed: DataFrame, batch: DataFrame, out: str) -> DataFrame:
+    """Join both layers once, save the pairs and every report on them below ``out``; return the pairs.
+
+    ``out`` gets one Parquet folder per report (``match_counts`` and those of
+    ``REPORTS``) and one named ``pairs``.
+    """
+    joined = rec.reconcile_join(speed, batch)
+    joined.write.parquet(f"{out}/pairs")
+    pairs = joined.sparkSession.read.schema(joined.schema).parquet(f"{out}/pairs")
+    rec.match_counts(speed, batch, pairs).write.parquet(f"{out}/match_counts")
+    for name, report in REPORTS.items():
+        report(pairs).write.parquet(f"{out}/{name}")
+    return pairs
+
+
+def reconcile_layers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Speed and batch scores joined on txn_key, one row per joined pair; the reports are saved below ``out``."""
+    return save_reconciliation(*standin_layers(spark, folder), out or run_folder(spark, "reconciliation"))
 
 
 JOINED_SQL = f"""

@@ -68,9 +68,10 @@ def eda_report(spark: SparkSession, folder: str) -> DataFrame:
     for r in models_plan.walk_forward_summary(per_fold).collect():
         out.append(("walk_forward", f"{r['feature_set']}_{r['metric']}_mean", _num(r["mean"])))
         out.append(("walk_forward", f"{r['feature_set']}_{r['metric']}_std", _num(r["std"])))
-    for r in models_plan.train_gbt(spark, folder).collect():
+    fitted = models_plan.batch_model(spark, folder)
+    for r in models_plan.train_gbt(spark, folder, fitted).collect():
         out += _rows("final_model", r)
-    for r in models_plan.feature_importance(spark, folder).collect():
+    for r in models_plan.feature_importance(spark, folder, fitted).collect():
         out.append(("final_model", f"importance_{r['feature']}", _num(r["importance"])))
     dedup = list(dict.fromkeys(out))
     return spark.createDataFrame(dedup, REPORT_SCHEMA)
@@ -115,7 +116,7 @@ def speed_batch_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     stg.land(spark, lines, speed_table, 1)
     landed = stg.read_speed_table(spark, speed_table)
 
-    batch = models_plan.batch_retrain(spark, folder)
+    batch = models_plan.batch_retrain(spark, folder, fitted=(model, table, cut))
     speed = landed.select(
         "txn_key", F.col("fraud_probability").alias("probability"),
         F.col("is_flagged").cast("int").alias("flagged"), F.col("dest_txn_count_so_far").alias("dest_count"),

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import columns as C
-from ledgerlens.operators import reconcile as rec
 from ledgerlens.operators.joins import attach_small
 from ledgerlens.operators.quantiles import exact_quantiles
-from ledgerlens.plans.reconciliation import standin_layers
+from ledgerlens.plans.reconciliation import save_reconciliation, standin_layers
 from ledgerlens.session import run_folder
 from ledgerlens.sources import staging as stg
 from ledgerlens.sources.tables import STAGED, history, read_table
@@ -33,9 +32,13 @@ def _landed(spark: SparkSession, folder: str) -> tuple[str, list[tuple[int, str,
     return table, runs
 
 
-def land_staged_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The speed table after one insert-only load per hourly bucket."""
-    table, _ = _landed(spark, folder)
+def land_staged_scores(spark: SparkSession, folder: str, record: str | None = None) -> DataFrame:
+    """The speed table after one insert-only load per hourly bucket.
+
+    The rows that each load added and the running total are saved as ``record``.
+    """
+    table, runs = _landed(spark, folder)
+    stg.load_history(spark, table, runs).write.parquet(record or run_folder(spark, "load_record"))
     landed = stg.read_speed_table(spark, table)
     cols = [c for c in LANDED_COLUMNS if c in landed.columns]
     extra = [c for c in landed.columns if c not in LANDED_COLUMNS]
@@ -178,8 +181,8 @@ FROM t CROSS JOIN range(1, 11) g(bin) LEFT JOIN c ON c.bucket = t.bucket AND c.b
 """
 
 
-def reconcile_landed_speed(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed live-scorer rows joined to batch stand-in scores on a recomputed key."""
+def reconcile_landed_speed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Landed live-scorer rows joined to batch stand-in scores on a recomputed key; the reports are saved below ``out``."""
     rows = stg.speed_rows(read_table(spark, folder, STAGED))
     speed = rows.select(
         C.txn_key().alias("txn_key"),
@@ -188,7 +191,7 @@ def reconcile_landed_speed(spark: SparkSession, folder: str) -> DataFrame:
         F.col("dest_txn_count_so_far").alias("dest_count"),
     )
     _, batch = standin_layers(spark, folder)
-    return rec.reconcile_join(speed, batch)
+    return save_reconciliation(speed, batch, out or run_folder(spark, "reconciliation"))
 
 
 def _reconcile_landed_sql() -> str:
