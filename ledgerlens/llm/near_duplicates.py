@@ -7,12 +7,14 @@ circle is shifted by k.  Bands of the signature find candidates:
 
 1. Documents with equal sets are one from here on, so thousands of copies
    cost no more than one.
-2. Documents that share a band, directly or through others, form a candidate
-   group.  This takes ids only.
-3. Each group's texts are compared on their full sets through an inverted
-   index.  It yields only links that join documents not joined yet.  A group
-   too large for one task is cut into parts, and every two parts meet in a
-   task of their own.
+2. Each document is compared on full sets with one other: the first document
+   of most of its bands.  A group of near copies hangs together after this,
+   at one comparison for each member.
+3. Bands whose documents still lie in different components are left.  Their
+   texts meet in groups and are compared through an inverted index, except
+   those that the largest component of a group already joins.  A group too
+   large for one task is cut into parts: each part outside that component
+   meets every other part in a task of its own.
 4. Connected links are the duplicates.
 """
 
@@ -35,8 +37,10 @@ SHARE = 75
 #: At 0.75, one pair in 200,000 shares none of 32 bands of 4 coordinates.
 BANDS, ROWS = 32, 4
 PLACES = 1 << 20
-#: Shingles that one task compares at a time.
+#: Shingles that one task compares at a time through an inverted index.
 PART = 2_000_000
+#: Shingles and documents that one task compares with the same centre.
+STAR, STAR_ROWS = 250_000, 500
 
 
 class _WordHashes(dict):
@@ -104,11 +108,17 @@ def _sketches(docs: DataFrame) -> DataFrame:
     return map_rows(rows, task, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
-def link_sets(nodes: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def similar(shared: np.ndarray | int, size: np.ndarray | int, other: np.ndarray | int) -> np.ndarray | bool:
+    """Whether sets of two sizes with so many common shingles are near-duplicates."""
+    return 100 * shared >= SHARE * (size + other - shared)
+
+
+def link_sets(nodes: list[int], joined: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links between similar sets, as few as connect what all such links connect.
 
-    An inverted index from shingles to sets gives the intersections of one
-    set with all others at once.
+    Sets with the same ``joined`` are connected already.  An inverted index
+    from shingles to sets gives the intersections of one set with all others
+    at once; the most frequent value of ``joined`` needs no turn of its own.
     """
     sizes = np.array([len(s) for s in sets])
     _, place = np.unique(np.concatenate(sets), return_inverse=True)
@@ -117,10 +127,10 @@ def link_sets(nodes: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]
     counts = np.bincount(place)
     starts = np.cumsum(counts) - counts
     owners = owner[order]
-    root = np.arange(len(sets))
+    _, root = np.unique(np.array(joined, np.int64), return_inverse=True)
     links = []
     ends = np.cumsum(sizes)
-    for i in range(len(sets)):
+    for i in np.flatnonzero(root != np.bincount(root).argmax()):
         mine = place[ends[i] - sizes[i] : ends[i]]
         mine = mine[counts[mine] > 1]
         if not len(mine):
@@ -128,7 +138,7 @@ def link_sets(nodes: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]
         width = counts[mine]
         at = np.repeat(starts[mine] - np.cumsum(width) + width, width) + np.arange(width.sum())
         shared = np.bincount(owners[at], minlength=len(sets))
-        near = np.flatnonzero(100 * shared >= SHARE * (sizes + sizes[i] - shared))
+        near = np.flatnonzero(similar(shared, sizes, sizes[i]))
         for r in np.unique(root[near]):
             if r != root[i]:
                 j = near[root[near] == r][0]
@@ -137,38 +147,126 @@ def link_sets(nodes: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]
     return links
 
 
-def _compare(members: DataFrame) -> DataFrame:
-    """Links among rows (``key``, ``node``, ``text``) of the same key; a partition holds a key's rows in a row."""
+def _by_key(rows: DataFrame, first: str) -> DataFrame:
+    """Rows of one ``key`` in a row in one partition, those with the smallest ``first`` leading."""
+    return rows.repartition("key").sortWithinPartitions("key", first)
+
+
+def _compare_stars(rows: DataFrame) -> DataFrame:
+    """Links of rows (``key``, ``node``, ``member``, ``text``) with the centre of their key, which isn't a member."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        key, centres = None, []
+        for batch in batches:
+            a, b = [], []
+            columns = (batch.column(i).to_pylist() for i in range(3))
+            for k, node, member, text in zip(*columns, batch.column(3), strict=True):
+                if k != key:
+                    key, centres = k, []
+                own = shingle_set(text.as_py())
+                if not member:
+                    centres.append((node, own))
+                    continue
+                for centre, other in centres:
+                    shared = len(np.intersect1d(own, other, assume_unique=True))
+                    if shared and similar(shared, len(own), len(other)):
+                        a.append(node)
+                        b.append(centre)
+            yield {"a": a, "b": b}
+
+    return map_rows(_by_key(rows.select("key", "node", "member", "text"), "member"), task, "a long, b long")
+
+
+def _compare_groups(rows: DataFrame) -> DataFrame:
+    """Links among rows (``key``, ``node``, ``joined``, ``text``) of the same key."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        key, nodes, sets = None, [], []
+        key, nodes, joined, sets = None, [], [], []
 
         def found() -> dict:
-            links = link_sets(nodes, sets) if len(nodes) > 1 else []
+            links = link_sets(nodes, joined, sets) if len(nodes) > 1 else []
             return {"a": [x[0] for x in links], "b": [x[1] for x in links]}
 
         for batch in batches:
-            for k, node, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
+            columns = (batch.column(i).to_pylist() for i in range(3))
+            for k, node, component, text in zip(*columns, batch.column(3), strict=True):
                 if k != key:
-                    if len(nodes) > 1:
-                        yield found()
-                    key, nodes, sets = k, [], []
+                    yield found()
+                    key, nodes, joined, sets = k, [], [], []
                 nodes.append(node)
+                joined.append(component)
                 sets.append(shingle_set(text.as_py()))
-        if len(nodes) > 1:
-            yield found()
+        yield found()
 
-    return map_rows(members.repartition("key").sortWithinPartitions("key"), task, "a long, b long")
+    return map_rows(_by_key(rows.select("key", "node", "joined", "text"), "node"), task, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def _star_links(texts: DataFrame, banded: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Links of each document with the first document of most of its bands."""
+    lows = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
+    votes = banded.join(lows, "band").filter("node != low").groupBy("node", "low").count()
+    stars = votes.groupBy("node").agg(F.max_by("low", F.struct("count", -F.col("low"))).alias("centre"))
+    stars = stored(stars.join(sizes, "node"), "stars")
+    parts = stars.groupBy("centre").agg(
+        F.greatest(F.ceil(F.sum("size") / STAR), F.ceil(F.count("*") / STAR_ROWS)).cast("int").alias("parts")
+    )
+    members = stars.join(parts, "centre").select(
+        "node", F.xxhash64("centre", F.pmod(F.xxhash64("node"), "parts").cast("int")).alias("key"), F.lit(True).alias("member")
+    )
+    centres = parts.select("centre", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).select(
+        F.col("centre").alias("node"), F.xxhash64("centre", "part").alias("key"), F.lit(False).alias("member")
+    )
+    return stored(_compare_stars(texts.join(members.unionByName(centres), "node")), "star-links")
+
+
+def _joined(nodes: DataFrame, components: DataFrame, column: str, name: str) -> DataFrame:
+    """``nodes`` with the component of ``column`` as ``name``; an id without links is its own."""
+    found = components.select(F.col("node").alias("_node"), F.col("component").alias("_component"))
+    return nodes.join(found, F.col(column) == F.col("_node"), "left").withColumn(
+        name, F.coalesce("_component", column)
+    ).drop("_node", "_component")
+
+
+def _other_links(texts: DataFrame, banded: DataFrame, sizes: DataFrame, components: DataFrame, part: int) -> DataFrame:
+    """Links between documents that share a band but no component yet."""
+    banded = _joined(banded, components, "node", "joined")
+    open_ = banded.groupBy("band").agg(F.min("joined").alias("low"), F.max("joined").alias("high")).filter("low < high")
+    left = stored(banded.join(open_.select("band", "low"), "band").select("node", "joined", "low").distinct(), "open-bands")
+    groups = connected_components(left.select(F.col("joined").alias("a"), F.col("low").alias("b")))
+    left = _joined(left.select("node", "joined").distinct(), groups, "joined", "met").join(sizes, "node")
+
+    # Part numbers from ``others`` on are those of the largest component of a large group.
+    per_component = left.groupBy("met", "joined").agg(F.sum("size").alias("size"))
+    plan = per_component.groupBy("met").agg(
+        F.sum("size").alias("total"), F.max("size").alias("most"), F.max_by("joined", F.struct("size", "joined")).alias("largest")
+    ).select(
+        "met", F.when(F.col("total") > part, F.col("largest")).alias("largest"),
+        F.when(F.col("total") > part, F.ceil((F.col("total") - F.col("most")) / part)).otherwise(1).cast("int").alias("others"),
+        F.when(F.col("total") > part, F.ceil(F.col("most") / part)).otherwise(0).cast("int").alias("parts"),
+    )
+    within = F.coalesce(F.col("joined") == F.col("largest"), F.lit(False))
+    place = F.when(within, F.col("others") + F.pmod(F.xxhash64("node"), F.greatest("parts", F.lit(1)))).otherwise(
+        F.pmod(F.xxhash64("node"), "others")
+    )
+    last = F.when(within, F.col("others")).otherwise(F.col("others") + F.col("parts")) - 1
+    members = left.join(plan, "met").withColumn("place", place.cast("int")).withColumn("last", last)
+    keys = F.transform(
+        F.sequence(F.lit(0), F.col("last")), lambda other: F.xxhash64("met", F.least("place", other), F.greatest("place", other))
+    )
+    return _compare_groups(texts.join(members.select("node", "joined", keys.alias("keys")), "node").select(
+        F.explode("keys").alias("key"), "node", "joined", "text"
+    ))
+
+
+def near_duplicates(docs: DataFrame, part: int = PART) -> DataFrame:
     """Component of near-duplicates of every document.
 
     One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id``
     (smallest id reachable over links, its own included) and ``kept`` (whether
     that is the row's own id).  A null or empty text has no shingles and no
     links.  Rows with the same id are one document in the links.  A row
-    without an id is linked with nothing and kept.
+    without an id is linked with nothing and kept.  ``part`` bounds the
+    shingles that one task compares with each other.
     """
     sketches = stored(_sketches(docs), "sketches")
     present = sketches.filter("n_shingles > 0 and doc_id is not null")
@@ -177,24 +275,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     first = stored(first, "distinct-sets")
     copies = present.select("digest", "doc_id").join(first.select("digest", "first_id"), "digest").filter("doc_id != first_id")
-    banded = first.select("first_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high")).filter("low < high")
-    together = banded.join(shared.select("band", "low"), "band").select(F.col("first_id").alias("a"), F.col("low").alias("b"))
-    groups = connected_components(together)
-    groups = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
-
+    banded = first.select(F.col("first_id").alias("node"), F.explode("bands").alias("band"))
     sizes = first.groupBy(F.col("first_id").alias("node")).agg(F.sum("size").alias("size"))
-    parts = groups.join(sizes, "node").groupBy("component").agg(F.ceil(F.sum("size") / PART).cast("int").alias("parts"))
-    members = groups.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-    # Each part meets every other part, and itself, in one task.
-    meetings = F.transform(
-        F.sequence(F.lit(0), F.col("parts") - 1),
-        lambda other: F.struct("component", F.least("part", other).alias("i"), F.greatest("part", other).alias("j")),
-    )
-    members = members.select(F.col("node"), F.transform(meetings, lambda m: F.xxhash64(m.component, m.i, m.j)).alias("keys"))
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").filter("text is not null")
-    compared = texts.join(members, "node").select(F.explode("keys").alias("key"), "node", "text")
-    links = _compare(compared).unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
+
+    stars = _star_links(texts, banded, sizes)
+    others = _other_links(texts, banded, sizes, connected_components(stars), part)
+    links = stars.unionByName(others).unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
 
     found = connected_components(links)
     return sketches.join(found, F.col("doc_id") == F.col("node"), "left").select(

@@ -99,6 +99,24 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert sorted(r.doc_id for r in kept.filter("doc_id is not null").collect()) == sorted(set(want.values()))
 
 
+@pytest.mark.parametrize("part", [near_duplicates.PART, 300])
+def test_near_duplicates_in_chains_and_large_groups(spark, part):
+    """Each text of a chain is like the next one only; a large group has neighbours just inside and outside the limit."""
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(400)]
+    chain = [" ".join(words[6 * i : 6 * i + 60]) for i in range(30)]
+    body = _prose(rng, 80).split()
+    group = []
+    for i in range(60):
+        changed = list(body)
+        for _ in range(i % 5):
+            changed[rng.randrange(80)] = f"x{i}"
+        group.append(" ".join(changed))
+    rows = list(enumerate(rng.sample(chain + group, 90)))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), part=part)
+    assert {r.doc_id: r.component_id for r in found.collect()} == _components(rows)
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 80), (90, 80)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
