@@ -54,12 +54,8 @@ def label_delays(joined: DataFrame) -> DataFrame:
     )
 
 
-def delayed_label_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Live scores with the investigation result known by now, and how many hours it took.
-
-    The latest result of a transaction counts; scores without one keep null
-    labels.  The delays per step are written to the run folder.
-    """
+def labelled_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Live scores with the latest investigation result, or null labels where none has arrived."""
     scores = speed_rows(read_table(spark, folder, STAGED)).select(
         "transaction_id", F.col("step").cast("int").alias("step"), "fraud_probability",
         F.col("is_flagged").cast("int").alias("is_flagged"), C.txn_key().alias("score_key"),
@@ -67,10 +63,19 @@ def delayed_label_join(spark: SparkSession, folder: str) -> DataFrame:
     latest = read_table(spark, folder, LABELS).groupBy(C.txn_key().alias("label_key")).agg(
         F.max(F.struct("label_step", "label_id", "isFraud")).alias("result")
     )
-    joined = scores.join(latest, F.col("score_key") == F.col("label_key"), "left").select(
+    return scores.join(latest, F.col("score_key") == F.col("label_key"), "left").select(
         "transaction_id", "step", "fraud_probability", "is_flagged", F.col("result.isFraud").alias("true_label"),
         F.col("result.label_step").alias("label_step"), (F.col("result.label_step") - F.col("step")).alias("label_delay"),
     )
+
+
+def delayed_label_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Live scores with the investigation result known by now, and how many hours it took.
+
+    The latest result of a transaction counts; scores without one keep null
+    labels.  The delays per step are written to the run folder.
+    """
+    joined = labelled_scores(spark, folder)
     label_delays(joined).write.parquet(run_folder(spark, "label_delays"))
     return joined
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import profiling as prof
 from ledgerlens.operators.joins import attach_scalars
-from ledgerlens.operators.quantiles import approx_quantiles
+from ledgerlens.operators.quantiles import approx_quantiles, describe, unpivot_measures
 from ledgerlens.functions import columns as C
+from ledgerlens.schema import FROZEN_DEST_ERROR_THRESHOLD
 from ledgerlens.sources.tables import history
 
 SCORABLE = "type in ('TRANSFER','CASH_OUT')"
@@ -93,6 +94,45 @@ FROM m GROUP BY isFraud, measure
 )
 
 
+def describe_features_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Describe the derived features per label, over all rows and over the scorable ones."""
+    rows = history(spark, folder)
+    counted = feat.with_dest_prior_count(feat.with_dest_txn_count(rows), feat.ALL_TYPES_ORDER)
+    scorable = feat.with_dest_error_flag(feat.scorable(rows), FROZEN_DEST_ERROR_THRESHOLD)
+    ratio = {"amount_to_balance_ratio": C.amount_to_balance_ratio()}
+    populations = {
+        "all": (counted, ratio | {c: F.col(c) for c in ("dest_txn_count", "dest_txn_count_so_far")}),
+        "scorable": (scorable, ratio | {
+            "orig_balance_error": C.orig_balance_error(), "dest_balance_error": C.dest_balance_error(),
+            "dest_error_flag": F.col("dest_error_flag"),
+        }),
+    }
+    keys = ["population", "isFraud"]
+    all_rows, scorable_rows = (
+        unpivot_measures(frame.withColumn("population", F.lit(name)), keys, measures) for name, (frame, measures) in populations.items()
+    )
+    return describe(all_rows.unionByName(scorable_rows), "value", [*keys, "measure"])
+
+
+DESCRIBE_FEATURES_BY_LABEL_SQL = f"""
+WITH a AS (SELECT isFraud, amount / nullif(oldbalanceOrg + 1, 0) AS ratio,
+                  CASE WHEN nameDest IS NOT NULL THEN count(*) OVER (PARTITION BY nameDest) END AS n,
+                  CASE WHEN nameDest IS NOT NULL THEN row_number() OVER (PARTITION BY nameDest ORDER BY step, seq) - 1 END AS so_far
+           FROM txn_history),
+b AS (SELECT isFraud, amount / nullif(oldbalanceOrg + 1, 0) AS ratio, {ORIG_ERR} AS o, {DEST_ERR} AS d FROM txn_history WHERE {SCORABLE}),
+m AS (SELECT 'all' AS population, isFraud, 'amount_to_balance_ratio' AS measure, ratio AS v FROM a
+      UNION ALL SELECT 'all', isFraud, 'dest_txn_count', n FROM a
+      UNION ALL SELECT 'all', isFraud, 'dest_txn_count_so_far', so_far FROM a
+      UNION ALL SELECT 'scorable', isFraud, 'amount_to_balance_ratio', ratio FROM b
+      UNION ALL SELECT 'scorable', isFraud, 'orig_balance_error', o FROM b
+      UNION ALL SELECT 'scorable', isFraud, 'dest_balance_error', d FROM b
+      UNION ALL SELECT 'scorable', isFraud, 'dest_error_flag', coalesce((abs(d) > {FROZEN_DEST_ERROR_THRESHOLD})::INT, 0) FROM b)
+SELECT population, isFraud, measure, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM m GROUP BY population, isFraud, measure
+"""
+
+
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot numbers of scorable amounts per label."""
     return prof.box_stats(feat.scorable(history(spark, folder)))

@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ("txn_history", "txn_messages", "staged_lines", "export_lines", "txn_labels")
+TABLES = ("txn_history", "txn_messages", "staged_lines", "export_lines", "txn_labels", "account_profiles")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

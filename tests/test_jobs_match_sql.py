@@ -12,6 +12,7 @@ from ledgerlens.plans import activity as ac
 from ledgerlens.plans import exploration as ex
 from ledgerlens.plans import features as fe
 from ledgerlens.plans import ingest as ig
+from ledgerlens.plans import investigation as iv
 from ledgerlens.plans import messages as ms
 from ledgerlens.plans import reconciliation as rc
 from ledgerlens.plans import staging as st
@@ -19,6 +20,11 @@ from ledgerlens.plans import validation as va
 from tests.sqlcheck import differences, duck
 
 JOBS = {
+    "trace_cash_outs": (iv.trace_cash_outs, iv.TRACE_CASH_OUTS_SQL),
+    "fraud_rings": (iv.fraud_rings, iv.FRAUD_RINGS_SQL),
+    "account_risk_encoding": (iv.account_risk_encoding, iv.ACCOUNT_RISK_ENCODING_SQL),
+    "alert_outcome_timeline": (iv.alert_outcome_timeline, iv.ALERT_OUTCOME_TIMELINE_SQL),
+    "describe_features_by_label": (ex.describe_features_by_label, ex.DESCRIBE_FEATURES_BY_LABEL_SQL),
     "rolling_dest_activity": (ac.rolling_dest_activity, ac.ROLLING_DEST_ACTIVITY_SQL),
     "delayed_label_join": (ac.delayed_label_join, ac.DELAYED_LABEL_JOIN_SQL),
     "txn_key": (fe.txn_key, fe.TXN_KEY_SQL),
