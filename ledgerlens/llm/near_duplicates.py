@@ -203,8 +203,7 @@ def _compare_groups(rows: DataFrame) -> DataFrame:
 
 def _star_links(texts: DataFrame, banded: DataFrame, sizes: DataFrame) -> DataFrame:
     """Links of each document with the first document of most of its bands."""
-    lows = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    votes = banded.join(lows, "band").filter("node != low").groupBy("node", "low").count()
+    votes = banded.filter("node != low").groupBy("node", "low").count()
     stars = votes.groupBy("node").agg(F.max_by("low", F.struct("count", -F.col("low"))).alias("centre"))
     stars = stored(stars.join(sizes, "node"), "stars")
     parts = stars.groupBy("centre").agg(
@@ -229,7 +228,7 @@ def _joined(nodes: DataFrame, components: DataFrame, column: str, name: str) ->
 
 def _other_links(texts: DataFrame, banded: DataFrame, sizes: DataFrame, components: DataFrame, part: int) -> DataFrame:
     """Links between documents that share a band but no component yet."""
-    banded = _joined(banded, components, "node", "joined")
+    banded = _joined(banded.select("node", "band"), components, "node", "joined")
     open_ = banded.groupBy("band").agg(F.min("joined").alias("low"), F.max("joined").alias("high")).filter("low < high")
     left = stored(banded.join(open_.select("band", "low"), "band").select("node", "joined", "low").distinct(), "open-bands")
     groups = connected_components(left.select(F.col("joined").alias("a"), F.col("low").alias("b")))
@@ -276,11 +275,14 @@ def near_duplicates(docs: DataFrame, part: int = PART) -> DataFrame:
     first = stored(first, "distinct-sets")
     copies = present.select("digest", "doc_id").join(first.select("digest", "first_id"), "digest").filter("doc_id != first_id")
     banded = first.select(F.col("first_id").alias("node"), F.explode("bands").alias("band"))
+    lows = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
+    # Most bands belong to one document only; they end here.
+    banded = stored(banded.join(lows.select("band", "low"), "band"), "shared-bands")
     sizes = first.groupBy(F.col("first_id").alias("node")).agg(F.sum("size").alias("size"))
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").filter("text is not null")
 
     stars = _star_links(texts, banded, sizes)
-    others = _other_links(texts, banded, sizes, connected_components(stars), part)
+    others = stored(_other_links(texts, banded, sizes, connected_components(stars), part), "other-links")
     links = stars.unionByName(others).unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
 
     found = connected_components(links)
