@@ -4,7 +4,9 @@ Every vector starts with random neighbours.  In each round Spark joins the
 graph with itself: neighbours of neighbours are likely neighbours, so each
 vector keeps the nearest of those it meets.  Queries walk the finished graph
 greedily from the nearest vectors known to the next, keeping a beam of the
-best.
+best.  The nearest of a vector in a tight cluster all lie in that cluster, so
+some random links join the clusters: without them a walk would only see the
+clusters it starts in.
 
 The graph lies in shards of bounded size, and blocks of queries visit every
 shard.  Equal vectors are one node with the smallest ids that carry it, which
@@ -26,6 +28,8 @@ from ledgerlens.llm.vectors import by_shard, matrix, query_blocks, ranked, shape
 DEGREE = 16
 ROUNDS = 5
 BEAM = 256
+#: Random rings through all nodes of a shard; each gives a node two links.
+RINGS = 4
 _NODE = "shard int, size int, node int, vector array<double>, carriers array<long>, near array<int>"
 _PACKED = "shard int, size int, carriers array<array<long>>, vectors array<double>, links array<array<int>>"
 
@@ -117,7 +121,7 @@ def walk(near: np.ndarray, vectors: np.ndarray, queries: np.ndarray, beam: int,
 
 
 def _pack(table: pa.Table) -> pa.Table:
-    """One row for a shard's graph, with each edge open in both directions."""
+    """One row for a shard's graph, with each edge open in both directions and random rings that keep it in one piece."""
     table = table.sort_by("node")
     near = table["near"].to_pylist()
     both: list[list[int]] = [list(x) for x in near]
@@ -125,6 +129,12 @@ def _pack(table: pa.Table) -> pa.Table:
         for j in row:
             if len(both[j]) < 3 * DEGREE:
                 both[j].append(i)
+    rng = np.random.default_rng(len(both))
+    for _ in range(RINGS if len(both) > 1 else 0):
+        ring = rng.permutation(len(both)).tolist()
+        for i, j in zip(ring, ring[1:] + ring[:1], strict=True):
+            both[i].append(j)
+            both[j].append(i)
     return pa.table({
         "shard": table["shard"][:1], "size": table["size"][:1], "carriers": [table["carriers"].to_pylist()],
         "vectors": [matrix(table["vector"]).ravel()], "links": [both],

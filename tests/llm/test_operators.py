@@ -219,6 +219,20 @@ def test_nearest_vectors_are_found(vectors):
     assert hits >= 0.9 * total
 
 
+def test_nearest_vectors_in_many_tight_clusters(spark):
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(120, 8))
+    points = np.repeat(centres, 25, axis=0) + rng.normal(size=(3000, 8)) / 1000
+    frame = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
+    found = neighbour_graph.nearest_vectors(frame, F.col("vec_id") % 25 == 0, k=10).collect()
+    hits = 0
+    for own in range(0, 3000, 25):
+        away = ((points - points[own]) ** 2).sum(axis=1)
+        away[own] = np.inf
+        hits += len({r.vec_id for r in found if r.query_id == own} & set(np.argsort(away)[:10].tolist()))
+    assert hits >= 0.9 * 1200
+
+
 def test_main_text_of_pages(spark):
     # Made-up pages: one marks its article, one doesn't.
     story = "The river rose again in spring, and the people of the town moved their boats to higher ground."
