@@ -15,7 +15,10 @@ unique, so those are ruled out first:
    so that hashes that agree by chance remove nothing.
 
 Equal surroundings within a task are sent on once, so a passage shared by
-very many texts doesn't gather in one place.
+very many texts doesn't gather in one place.  A short line shared by very many
+texts has different surroundings in each.  These are divided: strings whose
+anchor lies at similar distances from their start have more bytes in common
+than the anchor, and only those that agree in all of them are compared.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.tables import map_rows
+from ledgerlens.llm.tables import map_rows, stored
 
 LENGTH = 200
 GRAM = 32
@@ -42,6 +45,10 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD6E8FEB86659FD93
 #: Bytes of surroundings whose suffixes are sorted at a time.
 _SORTED = 1 << 22
+#: One text of so many is looked at to find anchors with many surroundings.
+SAMPLE = 64
+#: From so many different surroundings in the sample on, an anchor's surroundings are divided.
+CROWD = 64
 
 
 class PrefixHashes:
@@ -134,8 +141,76 @@ def repeated_starts(parts: list[bytes], hashes: PrefixHashes) -> list[np.ndarray
     return [found[a:b] - (end - len(p)) for (a, b), end, p in zip(pairwise(cuts), ends, parts, strict=True)]
 
 
-def _repeated_anchors(docs: DataFrame) -> DataFrame:
-    """Anchors that occur at two places or more: ``mark`` (hash of the text) and ``places`` (starts that belong to them)."""
+def _whole(data: bytes, first: int, last: int, gram: int, crowded: frozenset[int], hashes: PrefixHashes) -> tuple[int, tuple]:
+    """Where the anchor lies (looked up only if its surroundings are divided), and its surroundings as one piece.
+
+    A piece is a key, its first and last start, and the least and largest
+    distance from a start to the anchor.
+    """
+    at = 0
+    if gram in crowded:
+        ahead = hashes.of(np.frombuffer(data, np.uint8, first + LENGTH - last, last), GRAM).view(np.int64)
+        at = last + int(np.argmax(ahead == gram))
+    return at, (gram, first, last, 0, _REACH)
+
+
+def _halves(data: bytes, at: int, piece: tuple) -> list[tuple]:
+    """A piece cut in two by the distance to the anchor; the keys are hashes of the bytes that all strings of a half share."""
+    _, first, last, near, far = piece
+    middle = (near + far) // 2
+    return [
+        (xxhash.xxh3_64_intdigest(data[at - a : at - b + LENGTH], a << 8 | b) >> 1, max(first, at - b), min(last, at - a), a, b)
+        for a, b in ((near, middle), (middle + 1, far)) if max(first, at - b) <= min(last, at - a)
+    ]
+
+
+def _crowds(texts: DataFrame) -> tuple[frozenset[int], list[int]]:
+    """Keys whose pieces are to be divided, and the anchors that occur very often, both found on a sample.
+
+    A key missed by the sample costs time, not results.
+    """
+    sample = stored(texts.filter(F.pmod("mark", F.lit(SAMPLE)) == 0).select("text"), "sample")
+    crowded: frozenset[int] = frozenset()
+    frequent: list[int] = []
+    while True:
+
+        def task(batches: Iterator[pa.RecordBatch], crowded: frozenset[int] = crowded) -> Iterator[dict]:
+            hashes = PrefixHashes(_CHUNK + LENGTH)
+            for batch in batches:
+                for text in batch.column(0):
+                    data = text.as_py().encode("utf-8", "replace")
+                    keys, arounds = [], []
+                    for first, last, gram in zip(*(x.tolist() for x in _signed(anchors(data, hashes))), strict=True):
+                        if crowded and gram not in crowded:
+                            continue
+                        at, whole = _whole(data, first, last, gram, crowded, hashes)
+                        pieces = [whole]
+                        for piece in pieces:
+                            if piece[0] in crowded:
+                                pieces += _halves(data, at, piece)
+                            elif piece[3] < piece[4]:
+                                keys.append(piece[0])
+                                arounds.append(xxhash.xxh3_64_intdigest(data[piece[1] : piece[2] + LENGTH]) >> 1)
+                    yield {"key": keys, "around": arounds}
+
+        kinds = map_rows(sample, task, "key long, around long").groupBy("key", "around").agg(F.count("*").alias("n"))
+        often = kinds.groupBy("key").agg(F.count("*").alias("kinds"), F.sum("n").alias("n")).filter(F.col("n") >= CROWD).collect()
+        frequent = frequent if crowded else [row.key for row in often]
+        new = {row.key for row in often if row.kinds >= CROWD}
+        if not new:
+            return crowded, frequent
+        crowded |= new
+
+
+def _signed(found: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return found[0], found[1], found[2].view(np.int64)
+
+
+def _repeated_anchors(docs: DataFrame, frequent: list[int]) -> DataFrame:
+    """Anchors that occur at two places or more: ``mark`` (hash of the text) and ``places`` (starts that belong to them).
+
+    Those known to be ``frequent`` need no company to tell, so their rows are spread.
+    """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         hashes = PrefixHashes(_CHUNK + LENGTH)
@@ -150,15 +225,16 @@ def _repeated_anchors(docs: DataFrame) -> DataFrame:
                 }
 
     rows = map_rows(docs.select("mark", "text"), task, "mark long, first long, last long, gram long")
-    occurrence, everywhere = F.struct("mark", "first"), Window.partitionBy("gram")
-    several = F.min(occurrence).over(everywhere) != F.max(occurrence).over(everywhere)
+    often = F.col("gram").isin(frequent)
+    occurrence, everywhere = F.struct("mark", "first"), Window.partitionBy("gram", F.when(often, F.pmod("mark", F.lit(4096))))
+    several = often | (F.min(occurrence).over(everywhere) != F.max(occurrence).over(everywhere))
     return rows.withColumn("several", several).filter("several").groupBy("mark").agg(
         F.collect_set(F.struct("first", "last", "gram")).alias("places")
     )
 
 
-def _surroundings(texts: DataFrame) -> DataFrame:
-    """What lies around each repeated anchor.
+def _surroundings(texts: DataFrame, crowded: frozenset[int]) -> DataFrame:
+    """What lies around each repeated anchor, in pieces where the key is ``crowded``.
 
     Rows with ``around`` are still to be compared.  Surroundings met before in
     the task are known to repeat: a text's spans of these are joined, and the
@@ -167,25 +243,33 @@ def _surroundings(texts: DataFrame) -> DataFrame:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         met: dict[bytes, bool] = {}
+        hashes = PrefixHashes(LENGTH)
         for batch in batches:
             rows: list[tuple] = []
             for digest, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
                 data = text.as_py().encode("utf-8", "replace")
                 known: list[dict] = []
-                for place in sorted(places.as_py(), key=lambda p: p["first"]):
-                    start = place["first"]
-                    around = data[start : place["last"] + LENGTH]
-                    key = xxhash.xxh3_128_digest(around)
-                    if key not in met:
-                        if len(met) >= 500_000:
-                            met.clear()
-                        met[key] = False
-                        rows.append((place["gram"], digest, start, None, around))
-                        continue
-                    if not met[key]:
-                        met[key] = True
-                        rows.append((place["gram"], None, start, None, around))
-                    known.append({"start": start, "end": start + len(around)})
+                for place in places.as_py():
+                    at, whole = _whole(data, place["first"], place["last"], place["gram"], crowded, hashes)
+                    pieces = [whole]
+                    for piece in pieces:
+                        gram, start, last, near, far = piece
+                        around, owner = data[start : last + LENGTH], digest
+                        key = xxhash.xxh3_128_digest(around, near << 8 | far)
+                        if key not in met:
+                            if len(met) >= 500_000:
+                                met.clear()
+                            met[key] = False
+                        else:
+                            known.append({"start": start, "end": start + len(around)})
+                            if met[key]:
+                                continue
+                            met[key], owner = True, None
+                        if gram in crowded:
+                            pieces += _halves(data, at, piece)
+                        else:
+                            rows.append((gram, owner, start, None, around))
+                known.sort(key=lambda span: span["start"])
                 # Spread over all keys, as they need no company.
                 rows += [(xxhash.xxh3_64_intdigest(digest, a) >> 1, digest, a, b, None) for a, b in maximal(known)]
             yield dict(zip(("gram", "digest", "start", "end", "around"), map(list, zip(*rows, strict=True)) if rows else [[]] * 5, strict=True))
@@ -197,7 +281,8 @@ def _compare(rows: DataFrame) -> DataFrame:
     """Spans of each row's ``around`` that repeat among the rows of its anchor, and the spans known before."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        hashes = PrefixHashes(2 * _SORTED)
+        room = 2 * _SORTED
+        hashes = PrefixHashes(room)
         waiting: list[tuple] = []
         size, last = 0, None
 
@@ -217,8 +302,9 @@ def _compare(rows: DataFrame) -> DataFrame:
                 if gram != last and size > _SORTED // 4 and waiting:
                     yield found()
                     waiting, size = [], 0
-                if size + len(around) > 2 * _SORTED - 1:
-                    hashes = PrefixHashes(4 * size)
+                if size + len(around) > room:
+                    room = 2 * (size + len(around))
+                    hashes = PrefixHashes(room)
                 last = gram
                 waiting.append((digest, start, around))
                 size += len(around)
@@ -229,6 +315,13 @@ def _compare(rows: DataFrame) -> DataFrame:
     return map_rows(ordered, task, "digest binary, start long, end long")
 
 
+def _candidates(texts: DataFrame) -> DataFrame:
+    """Rows to compare (``gram`` has the key of those that meet) and spans known to repeat, of ``mark``, ``digest`` and ``text``."""
+    crowded, frequent = _crowds(texts)
+    marked = texts.join(_repeated_anchors(texts, frequent), "mark").select("digest", "text", "places")
+    return _surroundings(marked, crowded)
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Byte spans to remove from each text that has any: ``digest`` (MD5 of the text) and ``spans``.
 
@@ -239,9 +332,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         F.xxhash64("text").alias("mark"), F.unhex(F.md5("text")).alias("digest"), "text"
     )
     copies = texts.groupBy("digest").agg(F.count("*").alias("n"), F.any_value(F.octet_length("text")).alias("end")).filter("n > 1")
-    marked = texts.join(_repeated_anchors(texts), "mark").select("digest", "text", "places")
     spans = (
-        _compare(_surroundings(marked))
+        _compare(_candidates(texts))
         .unionByName(copies.select("digest", F.lit(0).cast("long").alias("start"), F.col("end").cast("long").alias("end")))
     )
     return spans.groupBy("digest").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))

@@ -123,7 +123,7 @@ def test_components_of_a_long_path(spark):
     assert found == {i: 0 for i in range(1, 41)} | {90: 80}
 
 
-def test_repeated_passages_match_a_count_of_all_strings(spark, texts):
+def _removed(texts):
     rows = [(d, (t or "").encode()) for d, t in texts]
     count = Counter(t[i : i + 200] for _, t in rows for i in range(len(t) - 199))
     want = Counter()
@@ -134,12 +134,32 @@ def test_repeated_passages_match_a_count_of_all_strings(spark, texts):
         runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
         kept = bytes(np.frombuffer(data, np.uint8)[~gone])
         want[(doc, len(data), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest())] += 1
+    return want
+
+
+def test_repeated_passages_match_a_count_of_all_strings(spark, texts):
     docs = _docs(spark, texts)
-    assert Counter(map(tuple, repeated_text.repetition_digests(docs).collect())) == want
+    assert Counter(map(tuple, repeated_text.repetition_digests(docs).collect())) == _removed(texts)
     trimmed = repeated_text.without_repetitions(docs)
     assert trimmed.columns == docs.columns and trimmed.count() == len(texts)
 
 
+def test_surroundings_of_a_common_line_are_divided(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "SAMPLE", 1)
+    monkeypatch.setattr(repeated_text, "CROWD", 8)
+    rng = random.Random(12)
+    line, longer = _prose(rng, 40)[:150], _prose(rng, 60)[:260]
+    rows = [f"{_prose(rng, 40)} {line if i % 3 else longer} {_prose(rng, 40)}" for i in range(150)]
+    # Repeated strings that reach over the line to one side or both.
+    rows += [rows[1][150:500] + _prose(rng, 30), _prose(rng, 30) + rows[2][:420], _prose(rng, 30) + rows[4][200:520]]
+    docs = _docs(spark, enumerate(rows))
+    assert Counter(map(tuple, repeated_text.repetition_digests(docs).collect())) == _removed(list(enumerate(rows)))
+    texts = docs.select(F.xxhash64("text").alias("mark"), F.unhex(F.md5("text")).alias("digest"), "text")
+    compared = repeated_text._candidates(texts).filter("around is not null")
+    different = compared.groupBy("gram").agg(F.count_distinct("around").alias("n"))
+    assert different.agg(F.max("n")).first()[0] < 8
+
+
 def test_equal_hashes_alone_remove_nothing():
     class Equal(repeated_text.PrefixHashes):
         def of(self, data, width):
