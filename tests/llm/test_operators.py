@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -289,6 +290,16 @@ def test_license_notices(spark):
     assert sorted((r.doc_id, r.line_no, r.license, r.dice) for r in found) == [(1, 0, "Apache-2.0", 1.0), (1, 1, "Apache-2.0", 1.0)]
 
 
+def test_license_texts_over_several_lines_and_inside_paragraphs(spark):
+    # Made-up documents around real licence texts.
+    texts = {name: text for name, text in licenses.NOTICES if len(text) > 400}
+    rows = [(i, "Copyright (c) 2020 A. Writer\n\n" + textwrap.fill(text, 60) + "\n\nint main() {}") for i, text in enumerate(texts.values())]
+    wrapped = "This project is licensed under\nthe terms of the MIT license."
+    rows += [(50, "The river rose.\n" + wrapped), (51, f"{'The boats were moved to higher ground. ' * 5}{wrapped} {'Nobody saw it. ' * 9}")]
+    found = {(r.doc_id, r.line_no, r.license) for r in licenses.license_notices(_docs(spark, rows)).collect()}
+    assert found == {(i, 2, name) for i, name in enumerate(texts)} | {(50, 1, "MIT"), (51, 0, "MIT")}
+
+
 def test_empty_tables(spark):
     docs = _docs(spark, [])
     assert near_duplicates.near_duplicates(docs).count() == 0
