@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.tables import map_rows
 
 # Elements whose content is never shown as text.
-_SILENT = "script|style|template|noscript|svg|iframe|head|title"
+_SILENT = "script|style|template|noscript|svg|iframe|title"
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<silent>{_SILENT})\b[^>]*>.*?(?:</(?P=silent)\s*>|(?=<body\b)|\Z)"
     r"|<[!?][^>]*>|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
@@ -104,7 +104,8 @@ def blocks(page: str) -> list[Block]:
             if any(o.name == name for o in stack):
                 while stack.pop().name != name:
                     pass
-        elif name not in _VOID:
+        elif name not in _VOID and name != "head":
+            # A head ends where its content does, with or without an end tag, so it is never around a block.
             if stack and stack[-1].name == "p":
                 stack.pop()
             attributes = token["attributes"]

@@ -269,6 +269,11 @@ def test_main_text_of_pages(spark):
     assert all(r.n_chars == len(r.text) for r in found.values())
 
 
+def test_page_whose_head_stays_open():
+    page = "<html><head><title>T</title><style>p {}</style><meta charset=utf-8><article><p>High water.</article>"
+    assert [(b.text, b.around) for b in main_text.blocks(page)] == [("High water.", ("html", "article", "p"))]
+
+
 def test_decoding_finds_the_best_row_of_labels():
     rng = np.random.default_rng(8)
     for _ in range(30):
