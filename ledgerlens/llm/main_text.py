@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import map_rows
@@ -237,12 +237,19 @@ def _own_labels(row: list[Block]) -> list[bool]:
 def train_field(pages: DataFrame, most: int = 200) -> PageField:
     """Fit the field on the labelled pages and on at most ``most`` pages that mark their article."""
     marked = pages.filter(F.lower("html").rlike(r"<(article|main)\b")).select("page_id", "html")
-    rows = [r.html for r in marked.orderBy(F.xxhash64("page_id", "html")).limit(most).collect()]
+    picked = marked.withColumn("mark", F.xxhash64("page_id", "html")).orderBy("mark").limit(most)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for place, page in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                row = blocks(page.as_py())
+                hidden = frozenset() if place % 2 else _ARTICLE
+                yield {"place": [place], "names": [features(row, hidden)], "main": [_own_labels(row)]}
+
+    numbered = picked.select(F.row_number().over(Window.orderBy("mark")).alias("place"), "html")
+    rows = sorted(map_rows(numbered, task, "place int, names array<array<string>>, main array<boolean>").collect())
     sample = [(features(b), [x.main for x in b]) for b in map(blocks, LABELLED_PAGES)] * max(8, len(rows) // 8)
-    for i, page in enumerate(rows):
-        row = blocks(page[:200_000])
-        sample.append((features(row, _ARTICLE if i % 2 else frozenset()), _own_labels(row)))
-    return fit_field(sample)
+    return fit_field(sample + [(r.names, r.main) for r in rows])
 
 
 def extract_main_text(pages: DataFrame, model: PageField) -> DataFrame:

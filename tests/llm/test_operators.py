@@ -269,6 +269,13 @@ def test_main_text_of_pages(spark):
     assert all(r.n_chars == len(r.text) for r in found.values())
 
 
+def test_training_sees_whole_pages(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "fit_field", lambda sample: sample)
+    page = "<article>" + "<p>High water in town.</p>" * 12_000 + "</article><footer>Printed in town.</footer>"
+    names, main = main_text.train_field(spark.createDataFrame([(1, page)], "page_id long, html string"))[-1]
+    assert len(names) == 12_001 and main == [True] * 12_000 + [False]
+
+
 def test_page_whose_head_stays_open():
     page = "<html><head><title>T</title><style>p {}</style><meta charset=utf-8><article><p>High water.</article>"
     assert [(b.text, b.around) for b in main_text.blocks(page)] == [("High water.", ("html", "article", "p"))]
