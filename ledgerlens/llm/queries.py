@@ -8,7 +8,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import ball_tree, licenses, main_text, near_duplicates, neighbour_graph, packing, quality, repeated_text, tokenizing, toxicity
+from ledgerlens.llm import (
+    ball_tree, importance, licenses, main_text, near_duplicates, neighbour_graph, packing, phrases, quality, repeated_text, tokenizing,
+    toxicity,
+)
 from ledgerlens.llm.tables import in_remainder, table
 
 # From this score on a text counts as label 1.
@@ -79,3 +82,14 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
 def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in the lines of every document."""
     return licenses.license_notices(table(spark, folder, "documents"))
+
+
+def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight, score and rank of every document in a draw of a tenth that resembles the benchmark texts."""
+    scores = importance.importance_scores(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return importance.drawn(scores).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def find_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return phrases.collocations(table(spark, folder, "documents"))
