@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
     ball_tree, importance, licenses, main_text, near_duplicates, neighbour_graph, packing, phrases, quality, repeated_text, tokenizing,
-    toxicity,
+    toxicity, vector_duplicates,
 )
 from ledgerlens.llm.tables import in_remainder, table
 
@@ -93,3 +93,8 @@ def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
 def find_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 strongest phrases of two or three words in each language."""
     return phrases.collocations(table(spark, folder, "documents"))
+
+
+def find_vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors with a cosine of 0.9 or more: number of links and component of every row."""
+    return vector_duplicates.vector_duplicates(table(spark, folder, "embeddings"))
