@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.components import connected_components
-from ledgerlens.llm.tables import map_rows, stored
+from ledgerlens.llm.tables import by_slots, map_rows, stored
 
 WORDS = 5
 #: Links need 100 * intersection >= SHARE * union.
@@ -103,6 +103,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
                     key ^= key >> np.uint64(31)
                 bands.append(key.view(np.int64))
             yield {"doc_id": batch.column(0), "n_shingles": sizes, "digest": digests, "bands": bands}
+        _HASHES.clear()
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
     return map_rows(rows, task, "doc_id long, n_shingles long, digest binary, bands array<long>")
@@ -173,6 +174,7 @@ def _compare_stars(rows: DataFrame) -> DataFrame:
                         a.append(node)
                         b.append(centre)
             yield {"a": a, "b": b}
+        _HASHES.clear()
 
     return map_rows(_by_key(rows.select("key", "node", "member", "text"), "member"), task, "a long, b long")
 
@@ -197,6 +199,7 @@ def _compare_groups(rows: DataFrame) -> DataFrame:
                 joined.append(component)
                 sets.append(shingle_set(text.as_py()))
         yield found()
+        _HASHES.clear()
 
     return map_rows(_by_key(rows.select("key", "node", "joined", "text"), "node"), task, "a long, b long")
 
@@ -279,7 +282,10 @@ def near_duplicates(docs: DataFrame, part: int = PART) -> DataFrame:
     # Most bands belong to one document only; they end here.
     banded = stored(banded.join(lows.select("band", "low"), "band"), "shared-bands")
     sizes = first.groupBy(F.col("first_id").alias("node")).agg(F.sum("size").alias("size"))
+    # Only texts that share a band are compared, so only they are moved, and only once.
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").filter("text is not null")
+    shared = stored(banded.select("node").distinct(), "shared-nodes")
+    texts = stored(by_slots(texts, "node", shared)[0].join(shared, "node", "left_semi"), "shared-texts")
 
     stars = _star_links(texts, banded, sizes)
     others = stored(_other_links(texts, banded, sizes, connected_components(stars), part), "other-links")
@@ -293,7 +299,21 @@ def near_duplicates(docs: DataFrame, part: int = PART) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each component: a row of its smallest id.  Rows without an id stay."""
-    dropped = near_duplicates(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    named = docs.filter("doc_id is not null").join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
-    return named.dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))
+    """``docs`` with one row of each component: that of its smallest id.
+
+    Rows without an id stay, and so do null and empty texts.  Rows that repeat
+    an id and its text become one.  If an id has several texts, all of them
+    stay, as a near-duplicate of one says nothing about the others.  An empty
+    table stays empty.
+    """
+    found = near_duplicates(docs).filter("doc_id is not null").groupBy(F.col("doc_id").alias("found_id"))
+    found = stored(found.agg(F.count("*").alias("rows"), F.bool_and("kept").alias("kept")).filter("rows > 1 or not kept"), "dropped")
+    maybe, free = by_slots(docs, "doc_id", found.select("found_id"))
+    same = docs["doc_id"] == found["found_id"]
+    single = free.unionByName(maybe.join(found, same, "left_anti"))
+
+    repeated = found.filter("rows > 1")
+    several = maybe.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    texts = several.groupBy(F.col("doc_id").alias("found_id")).agg(F.count("*").alias("texts"))
+    stay = texts.join(repeated, "found_id").filter("kept or texts > 1")
+    return single.unionByName(several.join(stay, several["doc_id"] == stay["found_id"], "left_semi"))

@@ -25,7 +25,7 @@ from ledgerlens.llm.words import blocks, joined
 #: What ends a piece becomes a line feed, and a tab a space.
 _PLAIN = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
 #: Words that a task gathers before it counts their windows.
-GATHERED = 4_000_000
+GATHERED = 2_500_000
 #: Partitions that share the windows of one first word.
 SPREAD = 16
 #: Windows that a task sums at a time.

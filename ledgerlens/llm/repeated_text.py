@@ -34,7 +34,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.tables import map_rows, stored
+from ledgerlens.llm.tables import free_name, map_rows, stored
 
 LENGTH = 200
 GRAM = 32
@@ -43,8 +43,8 @@ _CHUNK = 1 << 20
 _PLACE = np.uint64((1 << 21) - 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD6E8FEB86659FD93
-#: Bytes of surroundings whose suffixes are sorted at a time.
-_SORTED = 1 << 22
+#: Bytes of surroundings whose suffixes are sorted at a time, unless one anchor has more.
+_SORTED = 1 << 20
 #: One text of so many is looked at to find anchors with many surroundings.
 SAMPLE = 64
 #: From so many different surroundings in the sample on, an anchor's surroundings are divided.
@@ -55,15 +55,18 @@ class PrefixHashes:
     """Hashes of substrings modulo 2^64 from running sums of byte times power."""
 
     def __init__(self, longest: int):
-        self._powers = np.ones(longest + 1, np.uint64)
-        self._powers[1:] = _BASE
-        self._powers = np.multiply.accumulate(self._powers)
-        self._inverse = np.ones(longest + 1, np.uint64)
-        self._inverse[1:] = pow(_BASE, -1, 1 << 64)
-        self._inverse = np.multiply.accumulate(self._inverse)
+        self._grow(longest)
+
+    def _grow(self, longest: int) -> None:
+        self._powers, self._inverse = (np.full(longest + 1, base, np.uint64) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+        for table in (self._powers, self._inverse):
+            table[0] = 1
+            np.multiply.accumulate(table, out=table)
 
     def of(self, data: np.ndarray, width: int) -> np.ndarray:
         """Hash of the ``width`` bytes from each position on."""
+        if len(data) >= len(self._powers):
+            self._grow(2 * len(data))
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self._powers[: len(data)], out=sums[1:])
         found = (sums[width:] - sums[:-width]) * self._inverse[: len(data) - width + 1]
@@ -281,8 +284,7 @@ def _compare(rows: DataFrame) -> DataFrame:
     """Spans of each row's ``around`` that repeat among the rows of its anchor, and the spans known before."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        room = 2 * _SORTED
-        hashes = PrefixHashes(room)
+        hashes = PrefixHashes(_SORTED // 4)
         waiting: list[tuple] = []
         size, last = 0, None
 
@@ -299,12 +301,9 @@ def _compare(rows: DataFrame) -> DataFrame:
             yield {"digest": known.column(1), "start": known.column(2), "end": known.column(3)}
             open_ = batch.filter(batch.column(4).is_valid()).select([0, 1, 2, 4])
             for gram, digest, start, around in zip(*(c.to_pylist() for c in open_.columns), strict=True):
-                if gram != last and size > _SORTED // 4 and waiting:
+                if gram != last and size > _SORTED and waiting:
                     yield found()
                     waiting, size = [], 0
-                if size + len(around) > room:
-                    room = 2 * (size + len(around))
-                    hashes = PrefixHashes(room)
                 last = gram
                 waiting.append((digest, start, around))
                 size += len(around)
@@ -339,12 +338,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return spans.groupBy("digest").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
-def with_spans(docs: DataFrame) -> DataFrame:
-    """``docs`` with a last column ``repeated_spans``; null where nothing repeats."""
-    names = docs.columns
+def with_spans(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with the spans to remove as a last column ``name``, which it doesn't have yet; null where nothing repeats."""
     found = repeated_spans(docs).select(F.col("digest").alias("repeated_digest"), F.col("spans").alias("repeated_spans"))
-    joined = docs.join(found, F.unhex(F.md5(F.col("text"))) == F.col("repeated_digest"), "left")
-    return joined.select(*[docs[n] for n in names], "repeated_spans")
+    joined = docs.join(found, F.unhex(F.md5(docs["text"])) == found["repeated_digest"], "left")
+    return joined.select(*[docs[n] for n in docs.columns], found["repeated_spans"].alias(name))
 
 
 def maximal(spans: list[dict] | None) -> list[tuple[int, int]]:
@@ -381,7 +379,7 @@ def repetition_digests(docs: DataFrame) -> DataFrame:
             columns = zip(*rows, strict=True) if rows else [()] * 4
             yield {"doc_id": batch.column(0)} | dict(zip(("n_bytes", "n_removed", "n_spans", "kept_sha256"), map(list, columns), strict=True))
 
-    rows = with_spans(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")))
+    rows = with_spans(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")), "spans")
     return map_rows(rows, task, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
@@ -389,7 +387,9 @@ def without_repetitions(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``; other columns stay as they are.
 
     A cut in the middle of a character drops the rest of that character.  A
-    null text stays null.
+    null text stays null and an empty one empty.  Rows that repeat are copies
+    of each other, so their texts go if they are long enough.  An empty table
+    stays empty.
     """
 
     @F.pandas_udf("string")
@@ -399,4 +399,5 @@ def without_repetitions(docs: DataFrame) -> DataFrame:
             for x, found in zip(text, spans, strict=True)
         ], dtype=object)
 
-    return with_spans(docs).withColumn("text", trimmed("text", "repeated_spans")).drop("repeated_spans")
+    spans = free_name(docs, "repeated_spans")
+    return with_spans(docs, spans).withColumn("text", trimmed("text", spans)).drop(spans)

@@ -51,3 +51,30 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
 def in_remainder(column: str, parts: int, remainder: int) -> F.Column:
     """Whether the CRC-32 of an id written as decimal text leaves ``remainder`` modulo ``parts``."""
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % parts == remainder, F.lit(False))
+
+
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores in front as long as ``frame`` has such a column; Spark ignores case in names."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+#: Numbers that :func:`by_slots` sends to every task at most.
+SLOTS = 1 << 22
+
+
+def _slot(column: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(column), F.lit(SLOTS)).cast("int")
+
+
+def by_slots(rows: DataFrame, column: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``column`` may be among the single column of ``ids``, and rows where it isn't.
+
+    Each id is reduced to one of ``SLOTS`` numbers, so what is broadcast has a
+    bound.  Large rows that no id can match needn't be shuffled to find out.
+    """
+    slots = F.broadcast(ids.select(_slot(F.col(ids.columns[0])).alias("slot")).distinct())
+    same = _slot(rows[column].cast("long")) == slots["slot"]
+    return rows.join(slots, same, "left_semi"), rows.join(slots, same, "left_anti")
