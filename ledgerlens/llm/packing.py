@@ -4,7 +4,9 @@ Documents arrive one by one.  Each goes to the fill level that keeps the sum
 of the squared numbers of partially filled windows per level smallest, which
 keeps levels evenly used so that later documents find a window that they fill
 exactly.  A level array holds those numbers; one placement looks at the array
-once, whatever the number of windows.
+once, whatever the number of windows.  Only the part of a document that is a
+multiple of a 64th of a window is placed so; with few levels, few windows stay
+open.  The few tokens that are left over go into windows of their own.
 
 Every partition of the input is packed on its own, without a shuffle.  What
 its windows lack at the end is made up from each other: their documents are
@@ -28,6 +30,8 @@ from ledgerlens.llm.tables import map_rows
 
 # Id that ends each document.
 SEPARATOR = 2
+#: Fill levels of a window.
+LEVELS = 64
 _PIECE = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
@@ -36,8 +40,13 @@ class Packer:
 
     def __init__(self, size: int, first_id: int = 0):
         self.size, self.next_id = size, first_id
-        self.levels = np.zeros(size + 1, np.int64)
-        self.windows: list[list[list]] = [[] for _ in range(size)]
+        # Levels and what is placed by them are counted in units.
+        self.unit = max(1, size // LEVELS)
+        self.top = size // self.unit
+        self.levels = np.zeros(self.top + 1, np.int64)
+        self.windows: list[list[list]] = [[] for _ in range(self.top)]
+        self.loose: list[tuple] = []
+        self.free = size
         self.rows: list[tuple] = []
 
     def _close(self, pieces: list) -> None:
@@ -49,13 +58,13 @@ class Packer:
 
     def _level_for(self, length: int) -> int:
         """Fill level (0: a new window) that keeps the sum of squares smallest; ties go to the fullest."""
-        levels, size = self.levels, self.size
-        # Taking a window from level h and putting one on level h + length.
-        cost = levels[length:].copy()
-        cost[-1] = -1 if length < size else 0  # a full window counts no longer
-        cost[1:] -= levels[1 : size - length + 1]
-        cost[1:][levels[1 : size - length + 1] == 0] = np.iinfo(np.int64).max
-        cost[0] += 1
+        old = self.levels[: self.top - length + 1]
+        # A window that moves from a level with ``a`` windows to one with ``b`` changes the sum by 2 * (b - a + 1).
+        cost = 2 * (self.levels[length:] - old + 1)
+        cost[1:][old[1:] == 0] = np.iinfo(np.int64).max
+        # A full window counts no longer, and a new one is missing nowhere.
+        cost[-1] -= 1 if old[-1] else 0
+        cost[0] = 2 * self.levels[length] + 1
         return len(cost) - 1 - int(np.argmin(cost[::-1]))
 
     def add(self, doc: int | None, ids: bytes) -> None:
@@ -64,26 +73,33 @@ class Packer:
         whole = len(ids) // width * width
         for at in range(0, whole, width):
             self._close([(doc, at // 4, ids[at : at + width], total)])
-        if whole == len(ids):
-            return
-        piece = (doc, whole // 4, ids[whole:], total)
-        length = total - whole // 4
-        level = self._level_for(length)
-        window = self.windows[level].pop() if level else []
-        self.levels[level] -= level > 0
-        window.append(piece)
-        if level + length == self.size:
-            self._close(window)
-        else:
-            self.windows[level + length].append(window)
-            self.levels[level + length] += 1
+        length = (len(ids) - whole) // (4 * self.unit)
+        rest = whole + 4 * self.unit * length
+        if length:
+            level = self._level_for(length)
+            window = self.windows[level].pop() if level else []
+            self.levels[level] -= level > 0
+            window.append((doc, whole // 4, ids[whole:rest], total))
+            if level + length == self.top:
+                self._close(window)
+            else:
+                self.windows[level + length].append(window)
+                self.levels[level + length] += 1
+        while rest < len(ids):
+            part = ids[rest : rest + 4 * self.free]
+            self.loose.append((doc, rest // 4, part, total))
+            rest, self.free = rest + len(part), self.free - len(part) // 4
+            if not self.free:
+                self._close(self.loose)
+                self.loose, self.free = [], self.size
 
     def finish(self) -> None:
         """Fill the windows left open from each other, so that no sequence needs padding."""
-        left = [p for level in reversed(self.windows) for window in level for p in window]
+        left = [p for level in reversed(self.windows) for window in level for p in window] + self.loose
         room = sum(len(p[2]) // 4 for p in left)
-        self.windows = [[] for _ in range(self.size)]
+        self.windows = [[] for _ in range(self.top)]
         self.levels[:] = 0
+        self.loose, self.free = [], self.size
         sequence: list[tuple] = []
         target = free = self._next_length(room)
         for doc, start, ids, total in left:
