@@ -33,7 +33,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
         "_rows",
         F.explode(F.array(*[F.struct(F.lit(i + 1).alias("p"), F.col(f"_n{i}").alias("n")) for i in range(len(df.columns))])).alias("_c"),
     ).select(F.col("_c.p").alias("position"), F.col("_c.n").alias("null_count"), F.col("_rows").alias("row_count"))
-    return meta.join(long, "position").select("position", "column_name", "data_type", "null_count", "row_count")
+    rows = meta.join(long, "position").select("position", "column_name", "data_type", "null_count", "row_count")
+    return rows.orderBy("position")
 
 
 def class_balance(df: DataFrame, label: str = "isFraud") -> DataFrame:
