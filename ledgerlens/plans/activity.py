@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import columns as C
 from ledgerlens.session import run_folder
 from ledgerlens.sources.staging import speed_rows
-from ledgerlens.sources.tables import STAGED, history, read_table
-
-LABELS = "txn_labels"
+from ledgerlens.sources.tables import LABELS, STAGED, history, read_table
 
 
 def rolling_dest_activity(spark: SparkSession, folder: str, steps: int = 24) -> DataFrame:

@@ -22,7 +22,7 @@ from ledgerlens.operators import validation as val
 from ledgerlens.operators.metrics import metric_summary, ranking_metrics
 from ledgerlens.schema import EXPLORATORY_FEATURES, FINAL_FEATURES
 from ledgerlens.session import run_folder
-from ledgerlens.sources.tables import history
+from ledgerlens.sources.tables import LABELS, history, read_table, save_in_buckets
 
 Fitted = tuple[PipelineModel, DataFrame, float | None]
 
@@ -75,15 +75,18 @@ def train_speed_model(spark: SparkSession, folder: str, fitted: Fitted | None =
 
 
 def model_roundtrip(spark: SparkSession, folder: str, fitted: Fitted | None = None) -> DataFrame:
-    """Save the model, load it back, and count rows where the two score differently."""
+    """Save the model, load it back in a new session, and count rows where the two score differently."""
     model, table, _ = fitted or batch_model(spark, folder)
     path = run_folder(spark, "model")
     mdl.save_model(model, path)
-    reloaded, order = mdl.load_model(path)
-    rows = mdl.complete_rows(table, FINAL_FEATURES).select("seq", *FINAL_FEATURES)
-    a = mdl.probability_of_fraud(model, rows, out="p1").select("seq", "p1")
-    b = mdl.probability_of_fraud(reloaded, rows, out="p2").select("seq", "p2")
-    both = a.join(b, "seq")
+    rows_path, scores_path = run_folder(spark, "rows"), run_folder(spark, "scores")
+    mdl.complete_rows(table, FINAL_FEATURES).select("seq", *FINAL_FEATURES).write.parquet(rows_path)
+    # What passes between the sessions goes through files.
+    later = spark.newSession()
+    reloaded, order = mdl.load_model(path, later)
+    mdl.probability_of_fraud(reloaded, later.read.parquet(rows_path), out="p2").select("seq", "p2").write.parquet(scores_path)
+    a = mdl.probability_of_fraud(model, spark.read.parquet(rows_path), out="p1").select("seq", "p1")
+    both = a.join(spark.read.parquet(scores_path), "seq")
     return both.agg(
         F.count(F.lit(1)).alias("scored"),
         F.count_if(~F.col("p1").eqNullSafe(F.col("p2"))).alias("mismatches"),
@@ -111,7 +114,7 @@ def batch_retrain(
     )
     location = run_folder(spark, f"{database}_db")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    out.write.mode("overwrite").saveAsTable(f"{database}.{table_name}")
+    save_in_buckets(out, f"{database}.{table_name}", "txn_key")
     table_totals(spark, f"{database}.{table_name}").write.parquet(run_folder(spark, f"{table_name}_totals"))
     return spark.table(f"{database}.{table_name}")
 
@@ -121,6 +124,52 @@ def table_totals(spark: SparkSession, name: str) -> DataFrame:
     return spark.sql(f"SELECT count(*) AS rows, sum(isFraud) AS frauds FROM {name}")
 
 
+def known_results(labels: DataFrame, step: int) -> DataFrame:
+    """The investigation result of each transaction as known at ``step``: ``label_key`` and ``known_fraud``.
+
+    Of several results the latest counts; those that arrive after ``step`` don't.
+    """
+    latest = F.max(F.struct("label_step", "label_id", "isFraud")).alias("latest")
+    known = labels.where(F.col("label_step") <= step).groupBy(C.txn_key().alias("label_key")).agg(latest)
+    return known.where("label_key IS NOT NULL").select("label_key", F.col("latest.isFraud").alias("known_fraud"))
+
+
+def retrain_on_new_labels(
+    spark: SparkSession, folder: str, retrain_step: int = 600, first_step: int = 354, rounds: int = mdl.GBT_ROUNDS
+) -> DataFrame:
+    """Compare the original model with one retrained at ``retrain_step`` on the labels known by then.
+
+    The original model learns from the history up to ``first_step``.  The
+    retrained one also learns from the later transactions whose investigation
+    had a result in time.  Both are saved and tested on all transactions after
+    ``retrain_step``.  One row per model with the rows and frauds of its training
+    and test sets, ROC-AUC and average precision.
+    """
+    rows = mdl.complete_rows(feature_table(spark, folder), FINAL_FEATURES).select("txn_key", "step", "isFraud", *FINAL_FEATURES)
+    original = rows.where(F.col("step") <= first_step)
+    between = rows.where((F.col("step") > first_step) & (F.col("step") <= retrain_step))
+    known = known_results(read_table(spark, folder, LABELS), retrain_step)
+    later = between.join(known, F.col("txn_key") == F.col("label_key")).withColumn("isFraud", F.col("known_fraud")).select(*rows.columns)
+    test = rows.where(F.col("step") > retrain_step)
+    sizes = (F.count("*").alias("rows"), F.count_if(F.col("isFraud") == 1).alias("frauds"))
+    test_size = test.agg(*sizes).first()
+
+    def compared(job: tuple[str, DataFrame]) -> tuple:
+        name, train = job
+        size = train.agg(*sizes).first()
+        model = mdl.fit_gbt(train, FINAL_FEATURES, rounds=rounds)
+        mdl.save_model(model, run_folder(spark, f"{name}_model"))
+        found = ranking_metrics(mdl.probability_of_fraud(model, test, out="p"), "p").first()
+        return (name, *size, *test_size, found and found.auc, found and found.ap)
+
+    # The fits are independent sets of distributed jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        results = list(pool.map(compared, [("original", original), ("retrained", original.unionByName(later))]))
+    return spark.createDataFrame(
+        results, "model string, train_rows long, train_frauds long, test_rows long, test_frauds long, auc double, pr_auc double"
+    )
+
+
 FEATURE_SETS = {"final": FINAL_FEATURES, "exploratory": EXPLORATORY_FEATURES}
 
 

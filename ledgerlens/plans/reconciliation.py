@@ -78,10 +78,15 @@ def save_reconciliation(speed: DataFrame, batch: DataFrame, out: str) -> DataFra
     joined = rec.reconcile_join(speed, batch)
     joined.write.parquet(f"{out}/pairs")
     pairs = joined.sparkSession.read.schema(joined.schema).parquet(f"{out}/pairs")
+    save_reports(speed, batch, pairs, out)
+    return pairs
+
+
+def save_reports(speed: DataFrame, batch: DataFrame, pairs: DataFrame, out: str) -> None:
+    """Save ``match_counts`` and every report of ``REPORTS`` on the joined ``pairs`` below ``out``."""
     rec.match_counts(speed, batch, pairs).write.parquet(f"{out}/match_counts")
     for name, report in REPORTS.items():
         report(pairs).write.parquet(f"{out}/{name}")
-    return pairs
 
 
 def reconcile_layers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

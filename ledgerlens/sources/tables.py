@@ -8,6 +8,7 @@ HISTORY = "txn_history"
 MESSAGES = "txn_messages"
 STAGED = "staged_lines"
 EXPORTS = "export_lines"
+LABELS = "txn_labels"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -22,3 +23,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def history(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled transaction log."""
     return read_table(spark, folder, HISTORY)
+
+
+def save_in_buckets(rows: DataFrame, name: str, key: str, buckets: int = 32) -> None:
+    """Overwrite the catalog table ``name`` with ``rows`` in sorted buckets by ``key``.
+
+    Tables with the same number of buckets join on ``key`` without a shuffle.
+    Choose ``buckets`` so that one bucket fits a task; each is one file.
+    """
+    rows.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key).sortBy(key).saveAsTable(name)
