@@ -245,7 +245,7 @@ class ByteLevelEncoder(_Encoder):
 class WordEndEncoder(_Encoder):
     """Encodes text with a vocabulary that marks word ends and drops white space and case."""
 
-    def __init__(self, vocabulary: MergeVocabulary, remembered: int = 1_000_000):
+    def __init__(self, vocabulary: MergeVocabulary, remembered: int = 200_000):
         super().__init__(vocabulary)
         self._words = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{L}}\p{{N}}]+")
         # Python's split() also cuts at these four control characters.

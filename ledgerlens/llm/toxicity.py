@@ -137,7 +137,7 @@ class ExampleIndex:
             return self.bare, []
         key = tuple(sorted(counts.items()))
         if key not in self._votes:
-            if len(self._votes) > 200_000:
+            if len(self._votes) > 50_000:
                 self._votes.clear()
             found, cosines = self.nearest(counts, k)
             weight = cosines.astype(float) ** 2 * np.minimum(self.rows[found], k)
