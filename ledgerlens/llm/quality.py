@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.tables import map_rows
+from ledgerlens.llm.tables import give_back_memory, map_rows
 
 TRIGRAM_BITS = 17
 # Shares of repeated word bigrams; each has an indicator of its own.
@@ -175,7 +175,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", mo
     # A repeated id may bring more rows; the same ones are kept whatever their order.
     keys = sorted(zip(found["doc_id"].to_pylist(), found["features"].to_pylist(), found["label"].to_pylist(), strict=True))
     keys = sorted(keys, key=lambda k: (k[0] * 2654435761) % (1 << 32))[:most]
-    return fit_quality([np.frombuffer(k[1], "<u4").astype(np.int64) for k in keys], np.array([k[2] for k in keys], float))
+    model = fit_quality([np.frombuffer(k[1], "<u4").astype(np.int64) for k in keys], np.array([k[2] for k in keys], float))
+    del found, keys
+    give_back_memory()
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

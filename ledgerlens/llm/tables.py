@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -17,6 +19,20 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Drivers and Python workers live on after a task or a fit, and would keep
+    room for the largest one they have seen.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        # Other C libraries than glibc have no such function, and no such need.
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+
 def map_rows(frame: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str) -> DataFrame:
     """Run ``task`` once per partition over Arrow batches; it yields dicts of column lists.
 
@@ -33,6 +49,7 @@ def map_rows(frame: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterat
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[f.name], type=f.type) for f in arrow], schema=arrow
             )
+        give_back_memory()
 
     return frame.mapInArrow(run, fields)
 
