@@ -27,10 +27,13 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.tables import map_rows
 
 # Elements whose content is never shown as text.
-_SILENT = "script|style|template|noscript|svg|iframe|title"
+_SILENT = "template|noscript|svg|iframe|title"
+# A script or style ends at its end tag only, whatever else its text holds.  A
+# quote in a tag counts right after an equals sign; elsewhere it is a character.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<silent>{_SILENT})\b[^>]*>.*?(?:</(?P=silent)\s*>|(?=<body\b)|\Z)"
-    r"|<[!?][^>]*>|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--.*?(?:-->|\Z)|<(?P<code>script|style)\b[^>]*>.*?(?:</(?P=code)\b[^>]*>|\Z)"
+    rf"|<(?P<silent>{_SILENT})\b[^>]*>.*?(?:</(?P=silent)\s*>|(?=<body\b)|\Z)"
+    r"|<[!?][^>]*>|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9-]*)(?P<attributes>(?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)>",
     re.S | re.I,
 )
 # Elements that run within a line of text.
