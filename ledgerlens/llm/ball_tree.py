@@ -1,16 +1,16 @@
 """Exact search for the largest inner products with a ball tree per shard.
 
-Each shard's vectors lie in a tree of balls.  A query visits balls in the
-order of the largest inner product that they could hold, q.c + |q| r, and
-stops when that falls below its k-th score.  Shards share the k-th score: a
-first round reads only the most promising leaf of every shard, and the k-th
-best of all those is where the second round starts to prune.
+Each shard's vectors lie in a tree of balls.  A block of queries goes down the
+tree together; a query leaves it where the largest inner product that a ball
+could hold, q.c + |q| r, is below its k-th score.  Shards share the k-th score:
+a first round reads only one promising leaf of every shard, and the k-th best
+of all those is where the second round starts to prune.
 """
 
 from __future__ import annotations
 
-import heapq
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,56 +48,67 @@ class BallTree:
             middle = (start + end) // 2
             waiting += [(2 * node + 1, start, middle), (2 * node + 2, middle, end)]
 
-    def search(self, query: np.ndarray, own: int, k: int, floor: int, leaves: int | None = None) -> list[tuple[int, int]]:
-        """Up to ``k`` (score, id) with a score of ``floor`` or more; ``leaves`` ends the search early."""
-        length = float(np.sqrt((query.astype(float) ** 2).sum()))
+    def search(
+        self, queries: np.ndarray, own: np.ndarray, k: int, floors: np.ndarray, one_leaf: bool = False
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Up to ``k`` best rows for each query with its floor as score or more: query's place, id and score.
 
-        def bound(node: int) -> float:
+        Rows with the query's ``own`` id are left out.  With ``one_leaf`` each
+        query sees only the leaf that it reaches by the better ball at each step.
+        """
+        places, floors = queries.astype(float), floors.copy()
+        lengths = np.sqrt((places**2).sum(axis=1))
+
+        def bound(node: int, which: np.ndarray) -> np.ndarray:
             center, radius = self.balls[node]
             # The last term covers rounding.
-            return float(query @ center) + length * radius + 1e-9 * length * (float(np.abs(center).sum()) + radius)
-
-        queue, best = [(-bound(0), 0)], []
-        while queue and (leaves is None or leaves > 0):
-            top, node = heapq.heappop(queue)
-            if -top < floor:
-                break
-            if 2 * node + 1 in self.balls:
-                for child in (2 * node + 1, 2 * node + 2):
-                    heapq.heappush(queue, (-bound(child), child))
+            return places[which] @ center + lengths[which] * (radius + 1e-9 * (float(np.abs(center).sum()) + radius))
+
+        best = (np.empty(0, np.int64),) * 3
+        waiting = [(0, np.arange(len(queries)))]
+        while waiting:
+            node, which = waiting.pop()
+            which = which[bound(node, which) >= floors[which]]
+            if not len(which):
+                continue
+            one, other = 2 * node + 1, 2 * node + 2
+            if one in self.balls:
+                first = bound(one, which) >= bound(other, which) if one_leaf else None
+                waiting += [(one, which), (other, which)] if first is None else [(one, which[first]), (other, which[~first])]
                 continue
             start, end = self.spans[node]
-            scores = self.vectors[start:end] @ query
-            near = np.flatnonzero((scores >= floor) & (self.ids[start:end] != own))
-            best += zip(scores[near].tolist(), self.ids[start + near].tolist(), strict=True)
-            best = heapq.nsmallest(k, best, key=lambda x: (-x[0], x[1]))
-            if len(best) == k:
-                floor = max(floor, best[-1][0])
-            leaves = None if leaves is None else leaves - 1
+            scores, ids = products(queries[which], self.vectors[start:end]), self.ids[start:end]
+            at, near = np.nonzero((scores >= floors[which, None]) & (ids != own[which, None]))
+            query, vec, score = map(np.concatenate, zip(best, (which[at], ids[near], scores[at, near]), strict=True))
+            order = np.lexsort((vec, -score, query))
+            query, vec, score = query[order], vec[order], score[order]
+            rank = np.arange(len(query)) - np.searchsorted(query, query)
+            last = rank == k - 1
+            floors[query[last]] = score[last]
+            best = query[rank < k], vec[rank < k], score[rank < k]
         return best
 
 
-def _search(pairs: DataFrame, k: int, leaves: int | None) -> DataFrame:
-    built: dict[tuple, BallTree] = {}
+def products(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Exact inner products of rows of integers; doubles multiply faster and are exact up to 2^53."""
+    largest = some.shape[1] * float(np.abs(some).max(initial=0)) * float(np.abs(others).max(initial=0))
+    if largest < 1 << 53:
+        return (some.astype(float) @ others.T.astype(float)).astype(np.int64)
+    return some @ others.T
 
-    def one(batch: pa.RecordBatch, i: int) -> tuple:
-        row = {name: batch.column(name)[i] for name in batch.schema.names}
-        key = (row["shard"].as_py(), row["size"].as_py())
-        width = key[1]
-        if key not in built:
-            built.clear()
-            built[key] = BallTree(row["shard_ids"].values.to_numpy(), row["vectors"].values.to_numpy().reshape(-1, width))
-        queries = row["queries"].values.to_numpy().reshape(-1, width)
-        found = [
-            (own, i, vec, score)
-            for i, (own, query, floor) in enumerate(zip(row["ids"].as_py(), queries, row["floor"].as_py(), strict=True))
-            for score, vec in built[key].search(query, own, k, floor, leaves)
-        ]
-        # Queries of one id with different vectors are told apart by their vector's checksum.
-        marks = [zlib.crc32(q.tobytes()) for q in queries]
-        return tuple(map(list, zip(*[(a, marks[b], c, d) for a, b, c, d in found], strict=True))) if found else ([], [], [], [])
 
-    return by_shard(pairs, one, _FOUND)
+def _search(rows: DataFrame, shards: int, queries: DataFrame, k: int, one_leaf: bool) -> DataFrame:
+    def search(part: pa.Table, blocks: Iterator[dict]) -> Iterator[tuple]:
+        vectors = part["vector"].combine_chunks().flatten().to_numpy().reshape(part.num_rows, -1)
+        tree = BallTree(part["vec_id"].to_numpy(), vectors)
+        for block in blocks:
+            own, queries = block["ids"], block["queries"]
+            query, vec, score = tree.search(queries, own, k, block["floor"], one_leaf)
+            # Queries of one id with different vectors are told apart by their vector's checksum.
+            marks = np.array([zlib.crc32(q.tobytes()) for q in queries])
+            yield own[query], marks[query], vec, score
+
+    return by_shard(rows, shards, query_blocks(queries, shards, "floor"), search, _FOUND)
 
 
 def largest_inner_products(embeddings: DataFrame, is_query: F.Column, k: int = 10, scale: int = 1024) -> DataFrame:
@@ -115,21 +126,13 @@ def largest_inner_products(embeddings: DataFrame, is_query: F.Column, k: int = 1
     )
     rows = stored(rows.distinct(), "integer-vectors")
     shards = shard_count(rows)
-    packed = stored(
-        rows.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), F.size("vector").alias("size"))
-        .agg(F.sort_array(F.collect_list(F.struct("vec_id", "vector"))).alias("rows"))
-        .select("shard", "size", F.col("rows.vec_id").alias("shard_ids"), F.flatten("rows.vector").alias("vectors")),
-        "shards",
-    )
+    placed = rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), F.size("vector").alias("size"), "vec_id", "vector")
     queries = rows.filter(is_query)
-
-    def meet(queries: DataFrame) -> DataFrame:
-        return query_blocks(queries, shards, "floor").join(packed, ["shard", "size"]).repartition(shards, "shard")
-
-    first = _search(meet(queries.withColumn("floor", F.lit(LOWEST))), k, leaves=1)
+    first = _search(placed, shards, queries.withColumn("floor", F.lit(LOWEST)), k, one_leaf=True)
     kth = ranked(first, k, descending=True).filter(F.col("rank") == k).groupBy("query_id").agg(F.min("score").alias("floor"))
     floors = queries.join(kth, F.col("vec_id") == F.col("query_id"), "left").select(
         "vec_id", "vector", F.coalesce("floor", F.lit(LOWEST)).alias("floor")
     )
-    found = ranked(_search(meet(floors), k, leaves=None), k, descending=True)
+    # Stored, since counting and packing the queries would search for their floors again.
+    found = ranked(_search(placed, shards, stored(floors, "floors"), k, one_leaf=False), k, descending=True)
     return found.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

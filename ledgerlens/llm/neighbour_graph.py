@@ -16,6 +16,7 @@ is all that a list of k nearest can show of them.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,6 @@ BEAM = 256
 #: Random rings through all nodes of a shard; each gives a node two links.
 RINGS = 4
 _NODE = "shard int, size int, node int, vector array<double>, carriers array<long>, near array<int>"
-_PACKED = "shard int, size int, carriers array<array<long>>, vectors array<double>, links array<array<int>>"
 
 
 def _nearest(vectors: np.ndarray, node: int, others: np.ndarray, degree: int) -> list[int]:
@@ -120,10 +120,11 @@ def walk(near: np.ndarray, vectors: np.ndarray, queries: np.ndarray, beam: int,
         done = np.hstack([done, np.zeros(new.shape, bool)])
 
 
-def _pack(table: pa.Table) -> pa.Table:
-    """One row for a shard's graph, with each edge open in both directions and random rings that keep it in one piece."""
-    table = table.sort_by("node")
-    near = table["near"].to_pylist()
+def _links(near: list[list[int]]) -> np.ndarray:
+    """Links of a shard's nodes: each edge open in both directions, and random rings that keep the graph in one piece.
+
+    Rows are filled up with the number of nodes.
+    """
     both: list[list[int]] = [list(x) for x in near]
     for i, row in enumerate(near):
         for j in row:
@@ -135,10 +136,10 @@ def _pack(table: pa.Table) -> pa.Table:
         for i, j in zip(ring, ring[1:] + ring[:1], strict=True):
             both[i].append(j)
             both[j].append(i)
-    return pa.table({
-        "shard": table["shard"][:1], "size": table["size"][:1], "carriers": [table["carriers"].to_pylist()],
-        "vectors": [matrix(table["vector"]).ravel()], "links": [both],
-    })
+    links = np.full((len(both), max(1, *map(len, both), 1)), len(both))
+    for i, found in enumerate(both):
+        links[i, : len(found)] = found
+    return links
 
 
 def nearest_vectors(embeddings: DataFrame, is_query: F.Column, k: int = 10, beam: int = BEAM) -> DataFrame:
@@ -152,26 +153,22 @@ def nearest_vectors(embeddings: DataFrame, is_query: F.Column, k: int = 10, beam
     """
     rows = stored(usable(embeddings, allow_zero=False), "vectors")
     shards = shard_count(rows)
-    packed = build_graph(rows, shards, k).groupBy("shard", "size").applyInArrow(shaped(_pack, _PACKED), _PACKED)
-
-    def search(batch: pa.RecordBatch, i: int) -> tuple:
-        row = {name: batch.column(name)[i] for name in batch.schema.names}
-        width = row["size"].as_py()
-        vectors = row["vectors"].values.to_numpy().reshape(-1, width)
-        queries = row["queries"].values.to_numpy().reshape(-1, width)
-        links, carriers = row["links"].as_py(), row["carriers"].as_py()
-        near = np.full((len(links), max(1, *map(len, links), 1)), len(links))
-        for j, found in enumerate(links):
-            near[j, : len(found)] = found
-        out: list[tuple] = []
-        for own, query, nodes in zip(row["ids"].as_py(), queries, walk(near, vectors, queries, beam), strict=True):
-            nodes = nodes[nodes >= 0]
-            away = np.sqrt(((vectors[nodes] - query) ** 2).sum(axis=1))
-            mark = zlib.crc32(query.tobytes())
-            best = sorted((float(d), v) for d, j in zip(away, nodes, strict=True) for v in carriers[j] if v != own)
-            out += [(own, mark, v, d) for d, v in best[:k]]
-        return tuple(map(list, zip(*out, strict=True))) if out else ([], [], [], [])
-
-    pairs = query_blocks(rows.filter(is_query), shards).join(packed, ["shard", "size"])
-    found = ranked(by_shard(pairs, search, "query_id long, query long, vec_id long, score double"), k, descending=False)
+    graph = build_graph(rows, shards, k)
+
+    def search(part: pa.Table, blocks: Iterator[dict]) -> Iterator[tuple]:
+        part = part.sort_by("node")
+        vectors, carriers, links = matrix(part["vector"]), part["carriers"].to_pylist(), _links(part["near"].to_pylist())
+        for block in blocks:
+            out: list[tuple] = []
+            for own, query, nodes in zip(block["ids"].tolist(), block["queries"], walk(links, vectors, block["queries"], beam), strict=True):
+                nodes = nodes[nodes >= 0]
+                away = np.sqrt(((vectors[nodes] - query) ** 2).sum(axis=1))
+                mark = zlib.crc32(query.tobytes())
+                best = sorted((d, v) for d, j in zip(away.tolist(), nodes, strict=True) for v in carriers[j] if v != own)
+                out += [(own, mark, v, d) for d, v in best[:k]]
+            if out:
+                yield tuple(map(list, zip(*out, strict=True)))
+
+    found = by_shard(graph, shards, query_blocks(rows.filter(is_query), shards), search, "query_id long, query long, vec_id long, score double")
+    found = ranked(found, k, descending=False)
     return found.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 SHARD = 4096
 QUERIES = 512
+#: Most blocks of queries that meet a shard in one call.
+BLOCKS = 16
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -42,23 +44,26 @@ def shard_count(rows: DataFrame) -> int:
     return max(1, -(-rows.count() // SHARD))
 
 
-def query_blocks(queries: DataFrame, shards: int, extra: str = "") -> DataFrame:
-    """Queries packed into blocks, each block sent to every shard of its dimension.
+def query_blocks(queries: DataFrame, shards: int, extra: str = "") -> tuple[DataFrame, int]:
+    """Queries packed into blocks, each block sent to every shard of its dimension, and how many parts they make.
 
-    One row per block and shard: ``shard``, ``ids``, ``queries`` (one vector
-    after the other), ``size`` and, if named, the column ``extra`` as a list.
+    One row per block and shard: ``shard``, ``size``, ``part`` (up to about
+    ``BLOCKS`` blocks), ``ids``, ``queries`` (one vector after the other) and, if
+    named, the column ``extra`` as a list.
     """
-    blocks = F.lit(max(1, -(-queries.count() // QUERIES)))
+    number = max(1, -(-queries.count() // QUERIES))
     kept = ["vec_id", "vector", *([extra] if extra else [])]
-    return (
-        queries.groupBy(F.size("vector").alias("size"), F.pmod(F.xxhash64("vec_id", "vector"), blocks).alias("block"))
+    blocks = (
+        queries.groupBy(F.size("vector").alias("size"), F.pmod(F.xxhash64("vec_id", "vector"), F.lit(number)).alias("block"))
         .agg(F.sort_array(F.collect_list(F.struct(*kept))).alias("rows"))
         .select(
-            "size", F.col("rows.vec_id").alias("ids"), F.flatten("rows.vector").alias("queries"),
+            F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "size",
+            F.floor(F.col("block") / BLOCKS).cast("int").alias("part"),
+            F.col("rows.vec_id").alias("ids"), F.flatten("rows.vector").alias("queries"),
             *([F.col(f"rows.{extra}").alias(extra)] if extra else []),
-            F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
         )
     )
+    return blocks, -(-number // BLOCKS)
 
 
 def ranked(found: DataFrame, k: int, descending: bool) -> DataFrame:
@@ -68,13 +73,29 @@ def ranked(found: DataFrame, k: int, descending: bool) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(window)).filter(F.col("rank") <= k)
 
 
-def by_shard(pairs: DataFrame, search: Callable[[pa.RecordBatch, int], list[tuple]], schema: str) -> DataFrame:
-    """Apply ``search`` to each row (one shard met by one block) and return its rows."""
-    names = [part.split()[0] for part in schema.split(", ")]
+def by_shard(
+    rows: DataFrame, shards: int, blocks: tuple[DataFrame, int], search: Callable[[pa.Table, Iterator[dict]], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """What ``search`` finds in each shard of ``rows`` (``shard``, ``size``) for the blocks of queries sent there.
 
-    def run(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                yield pa.RecordBatch.from_pydict(dict(zip(names, search(batch, i), strict=True)))
-
-    return pairs.mapInArrow(run, schema)
+    ``search`` gets a shard's rows and its blocks, each a dict of arrays with
+    the queries as a matrix, and yields columns of ``schema``.  A shard is sent
+    once for each part of the queries and not for each block, so neither the
+    exchange nor a task holds many copies of it.
+    """
+    queries, parts = blocks
+    key, arrow = ["shard", "size", "part"], to_arrow_schema(T._parse_datatype_string(schema))
+
+    def run(part: pa.Table, sent: pa.Table) -> pa.Table:
+        if not part.num_rows or not sent.num_rows:
+            return arrow.empty_table()
+        width = part["size"][0].as_py()
+        names = [name for name in sent.column_names if name not in key]
+        rows = ({name: sent[name][i].values.to_numpy() for name in names} for i in range(sent.num_rows))
+        found = search(part, (row | {"queries": row["queries"].reshape(-1, width)} for row in rows))
+        return pa.concat_tables([arrow.empty_table(), *(pa.table(list(columns), schema=arrow) for columns in found)])
+
+    each = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    # By number, so that small shards with many queries aren't put together in one task.
+    left, right = (frame.repartition(shards * parts, *key).groupBy(*key) for frame in (each, queries))
+    return left.cogroup(right).applyInArrow(run, schema)
