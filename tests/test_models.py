@@ -82,3 +82,26 @@ def test_retraining_adds_only_transactions_with_results(spark, small):
     assert new.train_rows > old.train_rows and new.test_rows == old.test_rows > 0
     table = models.feature_table(spark, small).where("amount_to_balance_ratio IS NOT NULL")
     assert old.train_rows == table.where("step <= 354").count() and old.test_rows == table.where("step > 600").count()
+
+
+def test_many_rows_are_fitted_by_their_bins(spark, monkeypatch, scratch):
+    # Made-up transfers: those that nearly empty an account are fraud.
+    ratio = (F.col("id") * 7919 % 10007) / 5000
+    rows = spark.range(20_000).select(
+        F.lit(1).alias("is_transfer_type"), ratio.alias("amount_to_balance_ratio"), (F.col("id") % 3).alias("dest_txn_count_so_far"),
+        F.lit(5.0).alias("amount"), ratio.between(0.98, 1.0).cast("int").alias("isFraud"),
+    )
+    seen = []
+    fit = mdl.GBTClassifier.fit
+    monkeypatch.setattr(mdl.GBTClassifier, "fit", lambda self, data: seen.append(data.agg(F.count("*"), F.sum(mdl.WEIGHT)).first()) or fit(self, data))
+    monkeypatch.setattr(mdl, "FEW_ROWS", 1000)
+    model = mdl.fit_gbt(rows, FINAL_FEATURES, rounds=2)
+    frauds = rows.where("isFraud = 1").count()
+    # Far fewer combinations than rows, and no row's weight is lost.
+    assert seen[0][0] <= 256 * 3 * 2 and abs(seen[0][1] - 2 * (20_000 - frauds)) < 1e-3
+    mdl.save_model(model, scratch + "/model")
+    loaded, order = mdl.load_model(scratch + "/model")
+    scored = mdl.probability_of_fraud(loaded, rows, out="p")
+    assert order == list(FINAL_FEATURES) and scored.columns == [*rows.columns, "p"]
+    assert scored.where("(p >= 0.5) != (isFraud = 1)").count() == 0
+    assert "in {" not in mdl.trees_of(model).toDebugString
