@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import ball_tree, vectors
+from ledgerlens.llm import ball_tree, neighbour_graph, vectors
 
 
 def _frame(spark, n: int = 300):
@@ -38,3 +38,16 @@ def test_queries_in_many_parts_find_the_largest_products(spark, monkeypatch):
     for own in range(0, 300, 4):
         best = sorted((-int(whole[own] @ v), i) for i, v in enumerate(whole) if i != own)[:3]
         assert [(-r.score, r.vec_id) for r in sorted(products, key=lambda r: r.rank) if r.query_id == own] == best
+
+
+def test_queries_in_many_parts_find_near_vectors(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "QUERIES", 10)
+    monkeypatch.setattr(vectors, "BLOCKS", 2)
+    points, frame = _frame(spark)
+    found = neighbour_graph.nearest_vectors(frame, F.col("vec_id") % 4 == 0, k=3).collect()
+    hits = 0
+    for own in range(0, 300, 4):
+        away = ((points - points[own]) ** 2).sum(axis=1)
+        away[own] = np.inf
+        hits += len({r.vec_id for r in found if r.query_id == own} & set(np.argsort(away)[:3].tolist()))
+    assert len(found) == 75 * 3 and hits >= 0.9 * len(found)
