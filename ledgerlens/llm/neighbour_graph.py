@@ -1,8 +1,7 @@
 """Approximate nearest neighbours on a graph grown by NN-descent.
 
-Every vector starts with random neighbours.  In each round Spark joins the
-graph with itself: neighbours of neighbours are likely neighbours, so each
-vector keeps the nearest of those it meets.  Queries walk the finished graph
+Every vector starts with random neighbours.  Neighbours of neighbours are likely
+neighbours, so in each round a vector keeps the nearest of those it meets.  Queries walk the finished graph
 greedily from the nearest vectors known to the next, keeping a beam of the
 best.  The nearest of a vector in a tight cluster all lie in that cluster, so
 some random links join the clusters: without them a walk would only see the
@@ -31,41 +30,59 @@ ROUNDS = 5
 BEAM = 256
 #: Random rings through all nodes of a shard; each gives a node two links.
 RINGS = 4
+#: Nodes that look for nearer neighbours at once, and numbers that are compared at once: few enough for a processor's cache.
+BLOCK, PAIR_NUMBERS = 256, 1 << 16
 _NODE = "shard int, size int, node int, vector array<double>, carriers array<long>, near array<int>"
 
 
-def _nearest(vectors: np.ndarray, node: int, others: np.ndarray, degree: int) -> list[int]:
-    others = np.unique(others[others != node])
-    away = ((vectors[others] - vectors[node]) ** 2).sum(axis=1)
-    return others[np.argsort(away, kind="stable")[:degree]].tolist()
+def _grow(vectors: np.ndarray, rounds: int) -> list[list[int]]:
+    """Neighbours of each of a shard's ``vectors``: random ones at first, then the nearest of those met in each round.
 
-
-def _start(table: pa.Table) -> pa.Table:
-    """Number a shard's vectors and give each random neighbours."""
-    n = table.num_rows
-    rng = np.random.default_rng(n)
-    near = [rng.choice(n, min(DEGREE + 1, n), replace=False).tolist() for _ in range(n)]
-    return table.append_column("node", pa.array(range(n), pa.int32())).append_column(
-        "near", pa.array([[x for x in row if x != i] for i, row in enumerate(near)], pa.list_(pa.int32()))
-    ).select(["shard", "size", "node", "vector", "carriers", "near"])
-
-
-def _improve(table: pa.Table) -> pa.Table:
-    """Keep the nearest of the neighbours and the neighbours' neighbours of each node of a shard."""
-    table = table.sort_by("node")
-    vectors = matrix(table["vector"])
-    near = [
-        _nearest(vectors, i, np.array(old + met, np.int64), DEGREE)
-        for i, (old, met) in enumerate(zip(table["near"].to_pylist(), table["met"].to_pylist(), strict=True))
-    ]
-    return table.drop_columns(["near", "met"]).append_column("near", pa.array(near, pa.list_(pa.int32())))
+    A node meets its neighbours and what the links of its links lead to.
+    """
+    n, size = vectors.shape
+    rng, degree = np.random.default_rng(n), min(DEGREE, n - 1)
+    if not degree:
+        return [[] for _ in range(n)]
+    near = (np.arange(n)[:, None] + rng.integers(1, n, (n, degree))) % n
+    for _ in range(rounds):
+        links, better = _open_both_ways(near), []
+        for start in range(0, n, BLOCK):
+            own = np.arange(start, min(start + BLOCK, n))
+            met = np.zeros((len(own), n + 1), bool)
+            met[np.arange(len(own))[:, None], np.hstack([near[own], links[links[own]].reshape(len(own), -1)])] = True
+            met[np.arange(len(own)), own] = met[:, n] = False
+            lines, nodes = np.nonzero(met)
+            away = np.full((len(own), n), np.inf)
+            for at in range(0, len(lines), step := max(1, PAIR_NUMBERS // size)):
+                i, j = lines[at : at + step], nodes[at : at + step]
+                apart = vectors[own[i]] - vectors[j]
+                away[i, j] = np.einsum("ij,ij->i", apart, apart)
+            best = np.argpartition(away, degree - 1, axis=1)[:, :degree]
+            # Who has met too few nodes keeps its own number in their place.
+            better.append(np.where(np.take_along_axis(met, best, axis=1), best, own[:, None]))
+        near = np.vstack(better)
+    return [sorted({*row} - {i}) for i, row in enumerate(near.tolist())]
+
+
+def _open_both_ways(near: np.ndarray) -> np.ndarray:
+    """Up to ``3 * DEGREE`` links of each node, from it or to it; rows are filled up with the number of nodes."""
+    n = len(near)
+    ends = np.repeat(np.arange(n), near.shape[1]), near.ravel()
+    both = np.unique(np.concatenate([ends[0] * n + ends[1], ends[1] * n + ends[0]]))
+    node, other = both // n, both % n
+    place = np.arange(len(both)) - np.searchsorted(node, node)
+    other = np.where(node != other, other, n)
+    links, kept = np.full((n + 1, 3 * DEGREE), n), place < 3 * DEGREE
+    links[node[kept], place[kept]] = other[kept]
+    return links
 
 
 def build_graph(rows: DataFrame, shards: int, k: int, rounds: int = ROUNDS) -> DataFrame:
     """Neighbour graph over ``rows`` (``vec_id``, ``vector``): one row per distinct vector.
 
-    A round links both ends of every edge, joins the links with themselves
-    and lets each shard rank what its nodes have met.
+    Links never leave a shard, so each shard grows its part in one task, and
+    only the vectors themselves are shuffled.
     """
     few = Window.partitionBy("vector").orderBy("vec_id")
     nodes = rows.withColumn("n", F.row_number().over(few)).filter(F.col("n") <= k + 1).groupBy("vector").agg(
@@ -73,18 +90,12 @@ def build_graph(rows: DataFrame, shards: int, k: int, rounds: int = ROUNDS) -> D
     ).select(
         F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int").alias("shard"), F.size("vector").alias("size"), "vector", "carriers"
     )
-    graph = stored(nodes.groupBy("shard", "size").applyInArrow(shaped(_start, _NODE), _NODE), "graph")
-    for _ in range(rounds):
-        edges = graph.select("shard", "size", "node", F.explode("near").alias("other"))
-        both = edges.unionByName(edges.select("shard", "size", F.col("other").alias("node"), F.col("node").alias("other")))
-        linked = both.groupBy("shard", "size", "node").agg(F.collect_set("other").alias("links"))
-        through = linked.select("shard", "size", F.explode("links").alias("node"), F.col("node").alias("origin"))
-        met = through.join(linked, ["shard", "size", "node"]).groupBy("shard", "size", F.col("origin").alias("node")).agg(
-            F.array_distinct(F.flatten(F.collect_list("links"))).alias("met")
-        )
-        joined = graph.join(met, ["shard", "size", "node"], "left").withColumn("met", F.coalesce("met", F.array().cast("array<int>")))
-        graph = stored(joined.groupBy("shard", "size").applyInArrow(shaped(_improve, _NODE), _NODE), "graph")
-    return graph
+
+    def grow(table: pa.Table) -> pa.Table:
+        near = _grow(matrix(table["vector"]), rounds)
+        return table.append_column("node", pa.array(range(table.num_rows), pa.int32())).append_column("near", pa.array(near, pa.list_(pa.int32())))
+
+    return stored(nodes.repartition(shards, "shard", "size").groupBy("shard", "size").applyInArrow(shaped(grow, _NODE), _NODE), "graph")
 
 
 def walk(near: np.ndarray, vectors: np.ndarray, queries: np.ndarray, beam: int, width: int = 8) -> np.ndarray:
@@ -114,8 +125,11 @@ def walk(near: np.ndarray, vectors: np.ndarray, queries: np.ndarray, beam: int,
         new[seen[lines, new]] = n
         seen[lines, new] = True
         costs = np.full(new.shape, np.inf)
-        at = np.nonzero(new != n)
-        costs[at] = squares[new[at]] - 2 * np.einsum("ij,ij->i", queries[at[0]], vectors[new[at]])
+        at, ends = np.nonzero(new != n)
+        for start in range(0, len(at), step := max(1, PAIR_NUMBERS // vectors.shape[1])):
+            i, j = at[start : start + step], ends[start : start + step]
+            found = new[i, j]
+            costs[i, j] = squares[found] - 2 * np.einsum("ij,ij->i", queries[i], vectors[found])
         nodes, away = np.hstack([nodes, new]), np.hstack([away, costs])
         done = np.hstack([done, np.zeros(new.shape, bool)])
 

@@ -51,3 +51,19 @@ def test_queries_in_many_parts_find_near_vectors(spark, monkeypatch):
         away[own] = np.inf
         hits += len({r.vec_id for r in found if r.query_id == own} & set(np.argsort(away)[:3].tolist()))
     assert len(found) == 75 * 3 and hits >= 0.9 * len(found)
+
+
+def test_a_graph_is_written_once_whatever_its_rounds(spark, monkeypatch):
+    written = []
+    stored = neighbour_graph.stored
+    monkeypatch.setattr(neighbour_graph, "stored", lambda frame, purpose: written.append(purpose) or stored(frame, purpose))
+    points, frame = _frame(spark)
+    graph = neighbour_graph.build_graph(vectors.usable(frame, allow_zero=False), 1, k=3, rounds=4).collect()
+    assert written == ["graph"] and len(graph) == 300
+    own = {r.node: r.carriers[0] for r in graph}
+    hits = 0
+    for r in graph:
+        away = ((points - points[r.carriers[0]]) ** 2).sum(axis=1)
+        hits += len({own[x] for x in r.near} & set(np.argsort(away)[1:17].tolist()))
+        assert r.node not in r.near
+    assert hits >= 0.9 * 16 * 300
