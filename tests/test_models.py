@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import boosting
 from ledgerlens.operators import model as mdl
 from ledgerlens.operators import validation as val
 from ledgerlens.plans import models, saved_tables
@@ -105,3 +106,44 @@ def test_many_rows_are_fitted_by_their_bins(spark, monkeypatch, scratch):
     assert order == list(FINAL_FEATURES) and scored.columns == [*rows.columns, "p"]
     assert scored.where("(p >= 0.5) != (isFraud = 1)").count() == 0
     assert "in {" not in mdl.trees_of(model).toDebugString
+
+
+def test_fits_in_one_task_and_over_many_give_the_same_trees(spark, monkeypatch):
+    # Made-up transfers: fraud depends on two features together.
+    ratio, count = (F.col("id") * 7919 % 10007) / 5000, F.col("id") * 31 % 17
+    rows = spark.range(6000).select(
+        F.lit(1).alias("is_transfer_type"), ratio.alias("amount_to_balance_ratio"), count.alias("dest_txn_count_so_far"),
+        (F.col("id") % 101).alias("amount"), ((ratio > 1.2) & (count < 5)).cast("int").alias("isFraud"),
+    )
+    monkeypatch.setattr(boosting, "ROUNDS_BACK", 3)
+    here = mdl.fit_gbt(rows, FINAL_FEATURES, rounds=8)
+    monkeypatch.setattr(boosting, "ONE_TASK_ROWS", 0)
+    monkeypatch.setattr(boosting, "TASK_ROWS", 1000)
+    spread = mdl.fit_gbt(rows, FINAL_FEATURES, rounds=8)
+    assert (here.feature == spread.feature).all() and (here.border == spread.border).all()
+    assert abs(here.value - spread.value).max() < 1e-6 and here.importances[0] == 0
+    assert mdl.probability_of_fraud(spread, rows, out="p").where("(p >= 0.5) != (isFraud = 1)").count() == 0
+
+
+def test_a_fit_takes_few_jobs(spark, small):
+    """The number of Spark jobs doesn't grow with the rounds of a small fit."""
+    table = models.feature_table(spark, small)
+
+    def jobs(rounds: int) -> int:
+        spark.sparkContext.setJobGroup(f"fit of {rounds}", "")
+        mdl.fit_gbt(table, FINAL_FEATURES, rounds=rounds)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"fit of {rounds}"))
+
+    try:
+        assert jobs(20) == jobs(2) > 0
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_new_values_near_a_border_go_to_the_nearer_side(spark):
+    # Made-up amounts: frauds lie at 10, all others at 20.
+    rows = spark.range(400).select((10 * (1 + F.col("id") % 2)).cast("double").alias("amount"), (1 - F.col("id") % 2).alias("isFraud"))
+    model = mdl.fit_gbt(rows, ["amount"], rounds=3)
+    new = spark.createDataFrame([(9.0,), (14.0,), (16.0,), (21.0,), (None,)], "amount double")
+    scored = [r.p if r.p is None else r.p > 0.5 for r in mdl.probability_of_fraud(model, new, out="p").collect()]
+    assert scored == [True, True, False, False, None]
