@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,3 +148,36 @@ def test_new_values_near_a_border_go_to_the_nearer_side(spark):
     new = spark.createDataFrame([(9.0,), (14.0,), (16.0,), (21.0,), (None,)], "amount double")
     scored = [r.p if r.p is None else r.p > 0.5 for r in mdl.probability_of_fraud(model, new, out="p").collect()]
     assert scored == [True, True, False, False, None]
+
+
+def test_rows_in_parts_give_the_same_trees(monkeypatch):
+    # Made-up bins: class 1 lies where two columns meet.
+    draw = np.random.default_rng(7)
+    bins = draw.integers(0, 30, (3, 5000)).astype("uint16")
+    label = ((bins[0] > 20) & (bins[1] < 9)).astype("float32")
+    block = bins, label, np.ones(5000), np.zeros(5000)
+    whole = boosting._boost(boosting._RowsHere(block), 5, 4, 0.3, 31)
+    monkeypatch.setattr(boosting, "PART_ROWS", 700)
+    parts = boosting._boost(boosting._RowsHere(block), 5, 4, 0.3, 31)
+    assert (whole[0] == parts[0]).all() and (whole[1] == parts[1]).all() and (whole[0] >= 0).any()
+    assert np.allclose(whole[2], parts[2])
+
+
+def test_a_fit_on_many_combinations_takes_few_jobs(spark):
+    """The number of jobs doesn't grow with the rounds, also for 600,000 distinct combinations of bins."""
+    n = F.col("id")
+    rows = spark.range(600_000).select(
+        (n % 100).alias("a"), (n / 100 % 100).cast("int").alias("b"), (n / 10_000).cast("int").alias("c"),
+        (n % 100 > 90).cast("int").alias("label"), F.lit(1.0).alias("weight"),
+    )
+    columns, borders = ["a", "b", "c"], [[float(i) for i in range(100)]] * 3
+
+    def jobs(rounds: int) -> int:
+        spark.sparkContext.setJobGroup(f"large fit of {rounds}", "")
+        boosting.GBTClassifier(columns, columns, borders, "label", "weight", rounds, 3, 0.1).fit(rows)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"large fit of {rounds}"))
+
+    try:
+        assert jobs(3) == jobs(1) > 0
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
