@@ -157,3 +157,12 @@ def test_missing_ratio_gives_no_score(spark):
     rows = spark.createDataFrame([(5.0, None), (5.0, -1.0), (5.0, 4.0)], "amount double, oldbalanceOrg double")
     score = C.near_ratio(C.amount_to_balance_ratio())
     assert [tuple(r) for r in rows.select(score, C.flag_at(score)).collect()] == [(None, 0), (None, 0), (1.0, 1)]
+
+
+def test_a_filter_on_decoded_fields_does_not_parse_again(spark, small):
+    raw = spark.read.parquet(f"{small}/txn_messages.parquet")
+    accepted = messages.decode_messages(raw).where("is_valid AND type = 'TRANSFER' AND step > 0")
+    plan = accepted._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter " in line]
+    assert filters and not any("parseJson" in line or "variant" in line for line in filters)
+    assert accepted.count() > 0
